@@ -8,15 +8,23 @@ tables with explicit schemas, set the session to UTC and compose plans from
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarmac.plans import ingest, manifests, outcomes, state
+from tarmac.plans import ingest, ledger, manifests, merges, outcomes, quality, reports, state
 from tarmac.plans.normalize import FIELD_COLUMNS, Normalization
-from tarmac.session import use_utc
+from tarmac.session import use_utc  # re-exported for callers
+
 from tarmac.sources.tables import Tables
 
 
+# Defaults for jobs that stamp a validation; callers normally pass their own.
+DEFAULT_VALIDATION_ID = "00000000-0000-4000-8000-000000000000"
+DEFAULT_CHECKED_AT = datetime(2026, 5, 2, tzinfo=timezone.utc)
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     use_utc(spark)
     return Tables(spark, tables_dir)
@@ -169,3 +177,275 @@ def passenger_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each flight's newest delay observation."""
     return state.latest_delay(delay_observations(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+
+class _Derived:
+    """The derived tables of one classification, built lazily and shared."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.tables = _tables(spark, tables_dir)
+        self.norm = Normalization(
+            manifests.scan_run_records(self.tables.run_manifests, self.tables.raw_envelopes)
+        )
+
+    @cached_property
+    def flights(self) -> DataFrame:
+        return state.flight_state(self.norm.events)
+
+    @cached_property
+    def delays(self) -> DataFrame:
+        return state.delay_observations(self.norm.events)
+
+    @cached_property
+    def passengers(self) -> DataFrame:
+        return state.passenger_checkins(self.norm.events)
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return outcomes.rejected_events(self.norm.classified)
+
+    @cached_property
+    def board(self) -> DataFrame:
+        return reports.flight_board(
+            self.flights, self.passengers, state.latest_delay(self.delays)
+        )
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return ledger.fold_ledger(self.tables.run_ledger)
+
+
+def flight_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight with passenger count and latest delay and reason."""
+    return _Derived(spark, tables_dir).board
+
+
+def enrich_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with city and coordinates of both airports."""
+    d = _Derived(spark, tables_dir)
+    return reports.enrich_airports(
+        d.flights.select("source_run_id", "flight_id", "origin", "dest"), d.tables.airports
+    ).select(
+        "source_run_id",
+        "flight_id",
+        "origin",
+        "dest",
+        "origin_city",
+        "origin_lon",
+        "origin_lat",
+        "dest_city",
+        "dest_lon",
+        "dest_lat",
+    )
+
+
+def departure_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure display rows for every flight."""
+    return reports.departure_board(_Derived(spark, tables_dir).board)
+
+
+def search_flights(spark: SparkSession, tables_dir: str, q: str = "") -> DataFrame:
+    """Flights matching a case-insensitive text search (all flights for '')."""
+    d = _Derived(spark, tables_dir)
+    return reports.search_flights(d.flights, d.tables.airports, q)
+
+
+def flight_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All flights in order of scheduled departure."""
+    return reports.flight_schedule(_Derived(spark, tables_dir).flights)
+
+
+def browse_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed payload that is a JSON object, unvalidated."""
+    return reports.browse_raw_events(_tables(spark, tables_dir).raw_envelopes)
+
+
+def flight_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flight's raw event history in time order."""
+    return reports.flight_timeline(browse_raw_events(spark, tables_dir))
+
+
+def capped_raw_events(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
+    """The first ``k`` listed records of each run that landed and parse."""
+    t = _tables(spark, tables_dir)
+    return reports.capped_raw_events(
+        t.run_manifests, reports.browse_raw_events(t.raw_envelopes), k
+    )
+
+
+def raw_event_warnings(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
+    """Warnings that go with the capped raw-event view."""
+    t = _tables(spark, tables_dir)
+    return reports.raw_event_warnings(t.run_manifests, t.raw_envelopes, k)
+
+
+def event_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw messages per run and event type."""
+    t = _tables(spark, tables_dir)
+    return reports.event_distribution(t.run_manifests, reports.browse_raw_events(t.raw_envelopes))
+
+
+def operations_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures per run."""
+    d = _Derived(spark, tables_dir)
+    return reports.operations_summary(d.tables.run_manifests, d.board)
+
+
+def route_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed routes with flight counts per route and per airport."""
+    return reports.route_network(_Derived(spark, tables_dir).flights)
+
+
+# ---------------------------------------------------------------- run ledger
+
+
+def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per run from the loader's status log."""
+    return ledger.fold_ledger(_tables(spark, tables_dir).run_ledger)
+
+
+def recent_runs(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
+    """Run history newest first, top ``k``."""
+    return ledger.recent_runs(run_ledger(spark, tables_dir), k)
+
+
+def latest_completed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The completed run transformed last."""
+    return ledger.latest_completed_run(run_ledger(spark, tables_dir))
+
+
+def pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifests still to load, oldest first."""
+    t = _tables(spark, tables_dir)
+    return ledger.pending_runs(t.run_manifests, t.run_ledger)
+
+
+def select_run(spark: SparkSession, tables_dir: str, requested: str | None = None) -> DataFrame:
+    """The run a report is scoped to."""
+    return ledger.select_run(run_ledger(spark, tables_dir), requested)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per validation session, whether all checks passed and how many ran."""
+    return quality.validation_summary(_tables(spark, tables_dir).quality_report)
+
+
+def latest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, every check of its most recent validation."""
+    return quality.latest_validation(_tables(spark, tables_dir).quality_report)
+
+
+def quality_pass_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, pass rate and verdict of its latest validation."""
+    t = _tables(spark, tables_dir)
+    return quality.quality_pass_rate(
+        ledger.fold_ledger(t.run_ledger), quality.latest_validation(t.quality_report)
+    )
+
+
+def failure_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed checks with details."""
+    return quality.failure_drilldown(_tables(spark, tables_dir).quality_report)
+
+
+def check_row_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the loaded tables breaking each column constraint."""
+    d = _Derived(spark, tables_dir)
+    return quality.check_row_constraints(d.flights, d.delays, d.passengers, d.rejected, d.runs)
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated primary and composite keys."""
+    d = _Derived(spark, tables_dir)
+    return quality.check_unique_keys(
+        d.flights, d.delays, d.passengers, d.rejected, d.tables.quality_report, d.runs
+    )
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Child rows whose parent is missing."""
+    d = _Derived(spark, tables_dir)
+    return quality.check_foreign_keys(
+        d.flights,
+        d.delays,
+        d.passengers,
+        d.rejected,
+        d.tables.quality_report,
+        d.tables.run_manifests,
+        d.runs,
+    )
+
+
+def check_expected_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded counts per run against the manifest's expectations."""
+    d = _Derived(spark, tables_dir)
+    return quality.check_expected_counts(
+        d.tables.run_manifests, d.flights, d.delays, d.passengers
+    )
+
+
+def check_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's recorded load against the producer and the manifest."""
+    t = _tables(spark, tables_dir)
+    return quality.check_accounting(t.run_manifests, ledger.fold_ledger(t.run_ledger))
+
+
+def check_final_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights missing the expected final state."""
+    return quality.check_final_state(_Derived(spark, tables_dir).flights)
+
+
+def reconcile_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained broker messages against landed records."""
+    t = _tables(spark, tables_dir)
+    return quality.reconcile_delivery(t.broker_messages, t.raw_envelopes)
+
+
+def run_quality_suite(
+    spark: SparkSession, tables_dir: str, validation_id: str = DEFAULT_VALIDATION_ID
+) -> DataFrame:
+    """Every check for every manifested run under one validation ID."""
+    d = _Derived(spark, tables_dir)
+    t = d.tables
+    return quality.run_quality_suite(
+        validation_id,
+        t.run_manifests,
+        manifests.check_manifest(t.run_manifests),
+        manifests.missing_raw(t.run_manifests, t.raw_envelopes),
+        outcomes.run_accounting(t.run_manifests, d.norm.decisions),
+        quality.check_expected_counts(t.run_manifests, d.flights, d.delays, d.passengers),
+        quality.check_accounting(t.run_manifests, d.runs),
+        quality.runs_breaking_constraints(d.flights, d.delays, d.passengers, d.rejected, d.runs),
+        quality.runs_holding_duplicate_keys(
+            d.flights, d.delays, d.passengers, d.rejected, t.quality_report, d.runs
+        ),
+        quality.foreign_key_orphans(
+            d.flights, d.delays, d.passengers, d.rejected, t.quality_report, t.run_manifests, d.runs
+        ),
+    )
+
+
+def record_quality(
+    spark: SparkSession,
+    tables_dir: str,
+    validation_id: str = DEFAULT_VALIDATION_ID,
+    checked_at: datetime = DEFAULT_CHECKED_AT,
+) -> DataFrame:
+    """The stored quality report with one validation's outcomes upserted."""
+    results = run_quality_suite(spark, tables_dir, validation_id)
+    return quality.record_quality(_tables(spark, tables_dir).quality_report, results, checked_at)
+
+
+# ---------------------------------------------------------------- ownership
+
+
+def ownership_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights claimed by several runs and bookings claimed by several flights."""
+    d = _Derived(spark, tables_dir)
+    return merges.ownership_collisions(d.tables.run_manifests, d.flights, d.passengers)

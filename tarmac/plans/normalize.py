@@ -338,9 +338,12 @@ class Normalization:
             .when(F.col("_kept").isNotNull(), F.lit("valid"))
             .otherwise(F.lit("duplicate"))
         )
-        return joined.select(
+        decided = joined.select(
             "run_id", "raw_key", "event_id", disposition.alias("disposition"), "reject_reason"
         )
+        if self.persist:
+            decided = work_table(decided, "decisions")
+        return decided
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -354,7 +357,7 @@ class Normalization:
         valid = self.decisions.filter(F.col("disposition") == F.lit("valid")).select(
             "run_id", "raw_key"
         )
-        return self.records.join(valid, ["run_id", "raw_key"], "left_semi").select(
+        events = self.records.join(valid, ["run_id", "raw_key"], "left_semi").select(
             "run_id",
             "raw_key",
             "event_id",
@@ -371,3 +374,6 @@ class Normalization:
             "gate",
             "pax_id",
         )
+        if self.persist:
+            events = work_table(events, "events")
+        return events
