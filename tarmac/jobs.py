@@ -8,14 +8,17 @@ tables with explicit schemas, set the session to UTC and compose plans from
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
+from datetime import datetime, timedelta, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.plans import ingest, ledger, manifests, merges, outcomes, quality, reports, state
+from tarmac.plans import ingest, ledger, load, manifests, merges, outcomes, quality, reports, state
 from tarmac.plans.normalize import FIELD_COLUMNS, Normalization
-from tarmac.session import use_utc  # re-exported for callers
+from tarmac.session import shared_dir, use_utc
+from tarmac.sources.store import Store
 
 from tarmac.sources.tables import Tables
 
@@ -23,6 +26,9 @@ from tarmac.sources.tables import Tables
 # Defaults for jobs that stamp a validation; callers normally pass their own.
 DEFAULT_VALIDATION_ID = "00000000-0000-4000-8000-000000000000"
 DEFAULT_CHECKED_AT = datetime(2026, 5, 2, tzinfo=timezone.utc)
+# Columns that hold wall-clock times or free error text, left out when a
+# replay is compared with the first load.
+REPLAY_IGNORED_COLUMNS = ("rejected_at", "ingested_at", "logged_at", "transformed_at", "error")
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -449,3 +455,60 @@ def ownership_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights claimed by several runs and bookings claimed by several flights."""
     d = _Derived(spark, tables_dir)
     return merges.ownership_collisions(d.tables.run_manifests, d.flights, d.passengers)
+
+
+# ---------------------------------------------------------------- loading
+
+
+def new_store(spark: SparkSession, tables_dir: str) -> Store:
+    """A fresh store in the shared folder, its ledger and quality report
+    seeded from the folder's status log and stored outcomes."""
+    t = _tables(spark, tables_dir)
+    root = f"{shared_dir(spark)}/tarmac-store-{uuid.uuid4().hex}"
+    return Store.create(spark, root, t.run_ledger, t.quality_report)
+
+
+def load_runs(spark: SparkSession, tables_dir: str, clock: datetime | None = None) -> DataFrame:
+    """Replay-mode load of every manifest into a fresh store: one outcome row
+    per run (refused, failed or completed, with counts when completed)."""
+    t = _tables(spark, tables_dir)
+    store = new_store(spark, tables_dir)
+    return load.load_runs(store, t.run_manifests, t.raw_envelopes, clock=clock)
+
+
+def replay_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every manifest twice into one store and list rows that differ
+    between the two publications (wall-clock columns and error text aside).
+    A correct load gives no rows."""
+    t = _tables(spark, tables_dir)
+    store = new_store(spark, tables_dir)
+    first_clock = datetime.now(timezone.utc)
+    first = load.load_runs(store, t.run_manifests, t.raw_envelopes, clock=first_clock)
+    first_tables = load.published_snapshot(store)
+    second = load.load_runs(
+        store, t.run_manifests, t.raw_envelopes, clock=first_clock + timedelta(hours=1)
+    )
+    second_tables = load.published_snapshot(store)
+    pairs = {
+        name: (first_tables[name], second_tables[name])
+        for name in ("flights", "delays", "passengers", "rejected_events")
+    }
+    pairs["load_runs"] = (first, second)
+    return load.replay_differences(pairs, ignore=REPLAY_IGNORED_COLUMNS)
+
+
+def read_consistent_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every manifest, then read the six modelled tables from one pinned
+    committed state; returns each table's name and row count."""
+    t = _tables(spark, tables_dir)
+    store = new_store(spark, tables_dir)
+    load.load_runs(store, t.run_manifests, t.raw_envelopes).count()
+    tables = load.published_snapshot(store)
+    counts = [
+        frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, frame in tables.items()
+    ]
+    result = counts[0]
+    for frame in counts[1:]:
+        result = result.unionByName(frame)
+    return result
