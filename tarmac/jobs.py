@@ -15,7 +15,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans import ingest, ledger, load, manifests, merges, outcomes, quality, reports, state
+from tarmac.plans import (
+    ingest,
+    ledger,
+    load,
+    manifests,
+    merges,
+    outcomes,
+    publishing,
+    quality,
+    reports,
+    state,
+)
+from tarmac.sources import lake
 from tarmac.plans.normalize import FIELD_COLUMNS, Normalization
 from tarmac.session import shared_dir, use_utc
 from tarmac.sources.store import Store
@@ -512,3 +524,42 @@ def read_consistent_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     for frame in counts[1:]:
         result = result.unionByName(frame)
     return result
+
+
+# ---------------------------------------------------------------- landing and publishing
+
+
+def backfill_raw_lake(
+    spark: SparkSession, tables_dir: str, ingested_at: datetime | None = None
+) -> DataFrame:
+    """Land the retained messages the lake lacks into a new lake folder in the
+    shared folder, and return the appended envelopes."""
+    t = _tables(spark, tables_dir)
+    lake_dir = f"{shared_dir(spark)}/tarmac-lake-{uuid.uuid4().hex}"
+    appended = lake.land_new_messages(t.broker_messages, t.raw_envelopes, lake_dir, ingested_at)
+    return appended.select(*ingest.ENVELOPE_COLUMNS, "lake_date")
+
+
+def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifests for runs delivered on the topic that have none yet."""
+    t = _tables(spark, tables_dir)
+    return manifests.build_manifests(t.broker_messages, t.run_manifests)
+
+
+def republish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that re-send every valid event, keyed by flight ID."""
+    return publishing.republish_messages(normalization(spark, tables_dir).classified)
+
+
+def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the dashboard snapshot to a new folder in the shared folder and
+    return its lines."""
+    d = _Derived(spark, tables_dir)
+    t = d.tables
+    raw_events = reports.browse_raw_events(t.raw_envelopes)
+    document = publishing.dashboard_snapshot(
+        d.runs, d.board, t.airports, t.quality_report, t.run_manifests, raw_events, t.raw_envelopes
+    )
+    path = f"{shared_dir(spark)}/tarmac-snapshot-{uuid.uuid4().hex}"
+    publishing.export_snapshot(document, path)
+    return spark.read.schema(document.schema).json(path)

@@ -93,8 +93,8 @@ def decide(
     lake: DataFrame,
     norm: Normalization,
     staged: Staged,
-    published_flights: DataFrame,
-    published_passengers: DataFrame,
+    flight_claims: DataFrame,
+    booking_claims: DataFrame,
 ) -> DataFrame:
     """Outcome of every run of ``manifests``: run_id, status, counts, error."""
     refused = check_manifest(manifests).groupBy("run_id").agg(
@@ -103,17 +103,28 @@ def decide(
     missing = missing_raw(manifests, lake).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("_missing")
     )
-    # Claims of this load against each other and against what other runs
-    # already publish; the older manifest owns a contested flight or booking.
+    # Claims of this load against each other and against every claim earlier
+    # loads staged; the older manifest owns a contested flight or booking.
     this_load = manifests.select("run_id")
-    other_flights = published_flights.join(
-        this_load.withColumnRenamed("run_id", "source_run_id"), "source_run_id", "left_anti"
+    staged_runs = staged.flights.select(F.col("source_run_id").alias("run_id")).unionByName(
+        staged.passengers.select("run_id")
+    )
+    earlier_flights = flight_claims.join(staged_runs, "run_id", "left_anti")
+    earlier_pax = booking_claims.join(staged_runs, "run_id", "left_anti")
+    known_runs = (
+        all_manifests.select("run_id", "created_at")
+        .unionByName(earlier_flights.select("run_id", "created_at"))
+        .unionByName(earlier_pax.select("run_id", "created_at"))
+        .dropDuplicates(["run_id"])
     )
-    other_pax = published_passengers.join(this_load, "run_id", "left_anti")
     collisions = merges.ownership_collisions(
-        all_manifests,
-        staged.flights.unionByName(other_flights.select(*staged.flights.columns)),
-        staged.passengers.unionByName(other_pax.select(*staged.passengers.columns)),
+        known_runs,
+        staged.flights.select("source_run_id", "flight_id").unionByName(
+            earlier_flights.select(F.col("run_id").alias("source_run_id"), "flight_id")
+        ),
+        staged.passengers.select("run_id", "pax_id", "flight_id").unionByName(
+            earlier_pax.select("run_id", "pax_id", "flight_id")
+        ),
     )
     colliding = collisions.join(
         this_load.withColumnRenamed("run_id", "colliding_run_id"), "colliding_run_id", "left_semi"
@@ -127,6 +138,7 @@ def decide(
     breaking = quality.runs_breaking_constraints(
         staged.flights, staged.delays, staged.passengers, staged.rejected, empty_runs
     ).select("run_id", F.lit(True).alias("_breaks"))
+    breaking = breaking.join(this_load, "run_id", "left_semi")
     accounting = outcomes.run_accounting(manifests, norm.decisions)
     joined = (
         manifests.select("run_id", "producer_count")
@@ -167,6 +179,7 @@ def decide(
         F.when(status == F.lit("failed"), error)
         .when(status == F.lit("refused"), F.concat(F.lit("invalid manifest: "), F.col("_violations")))
         .alias("error"),
+        F.coalesce(F.col("_missing"), F.lit(0).cast("long")).alias("missing_records"),
     )
 
 
@@ -178,16 +191,26 @@ def load_runs(
     attempt_id: str | None = None,
     replay: bool = True,
     run_id: str | None = None,
+    with_missing: bool = False,
+    claimants: DataFrame | None = None,
+    all_manifests: DataFrame | None = None,
 ) -> DataFrame:
     """Load runs into ``store`` and return one outcome row per run.
 
     In replay mode every manifest is processed; otherwise only manifests
     without a completed ledger entry. ``run_id`` restricts the load to one
-    run. ``clock`` stamps ledger rows and new rejections.
+    run. ``clock`` stamps ledger rows and new rejections. With
+    ``with_missing`` the result also has ``missing_records``: listed keys of
+    the run that had not landed (0 when none), for callers that retry.
+    ``claimants`` are further manifests whose flights and bookings count as
+    claims (they are classified but neither decided nor published), such as
+    runs a streaming load skips because an earlier load completed them.
+    ``all_manifests`` are the manifests known to the caller (default:
+    ``manifests``); their creation times decide who owns a contested flight.
     """
     clock = clock or datetime.now(timezone.utc)
     attempt_id = attempt_id or str(uuid.uuid4())
-    all_manifests = manifests
+    all_manifests = manifests if all_manifests is None else all_manifests
     chosen = manifests
     if not replay and run_id is None:
         done = store.ledger().filter(F.col("status") == F.lit("completed")).select("run_id")
@@ -204,7 +227,13 @@ def load_runs(
         name: store.read(name, committed)
         for name in ("flights", "delays", "passengers", "rejected_events")
     }
-    norm, staged = stage_runs(valid_manifests, lake, clock)
+    staged_manifests = valid_manifests
+    if claimants is not None:
+        extra = claimants.join(valid_manifests.select("run_id"), "run_id", "left_anti")
+        staged_manifests = valid_manifests.unionByName(
+            extra.join(check_manifest(extra).select("run_id"), "run_id", "left_anti")
+        )
+    norm, staged = stage_runs(staged_manifests, lake, clock)
     outcome = work_table(
         decide(
             chosen,
@@ -212,11 +241,22 @@ def load_runs(
             lake,
             norm,
             staged,
-            published["flights"],
-            published["passengers"],
+            store.claims("flight_claims"),
+            store.claims("booking_claims"),
         ),
         "load-outcome",
     )
+    created = staged_manifests.select("run_id", "created_at")
+    store.append_claims(
+        "flight_claims",
+        staged.flights.select(F.col("source_run_id").alias("run_id"), "flight_id").join(
+            created, "run_id"
+        ),
+    )
+    store.append_claims(
+        "booking_claims",
+        staged.passengers.select("run_id", "pax_id", "flight_id").join(created, "run_id"),
+    )
     done_runs = outcome.filter(F.col("status") == F.lit("completed")).select("run_id")
 
     def ours(frame: DataFrame, run_column: str) -> DataFrame:
@@ -248,6 +288,8 @@ def load_runs(
             )
         )
     )
+    if with_missing:
+        return outcome.select(*RESULT_COLUMNS, "missing_records")
     return outcome.select(*RESULT_COLUMNS)
 
 
