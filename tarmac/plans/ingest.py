@@ -109,3 +109,33 @@ def unlanded_envelopes(messages: DataFrame, lake: DataFrame) -> DataFrame:
     envelopes = envelope_messages(messages)
     landed = lake.select("raw_key")
     return envelopes.join(landed, "raw_key", "left_anti").dropDuplicates(["raw_key"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# landing queries return; the tests compare the Spark jobs with it.
+RAW_ADDRESS_SQL = """
+SELECT topic, "partition", "offset",
+       'raw/date=' || strftime(epoch_ms(greatest(epoch_ms("timestamp"), 0)), '%Y-%m-%d')
+       || '/topic=' || topic || '/partition=' || "partition"::VARCHAR
+       || '/offset=' || lpad("offset"::VARCHAR, 20, '0') || '.json' AS raw_key
+FROM broker_messages
+"""
+
+FIRST_LANDINGS_SQL = """
+SELECT raw_key, payload, payload_base64, topic, "partition", "offset", kafka_timestamp_ms,
+       ingested_at, lake_date
+FROM (SELECT *, row_number() OVER (PARTITION BY raw_key ORDER BY ingested_at) AS rn
+      FROM raw_envelopes)
+WHERE rn = 1
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT raw_key, count(*) AS landings, min(ingested_at) AS first_ingested_at,
+       max(ingested_at) AS last_ingested_at,
+       count(DISTINCT payload) + max(CASE WHEN payload IS NULL THEN 1 ELSE 0 END) AS distinct_payloads
+FROM raw_envelopes
+GROUP BY raw_key
+HAVING count(*) >= 2
+"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM raw_envelopes"

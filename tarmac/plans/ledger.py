@@ -103,3 +103,56 @@ def select_run(runs: DataFrame, requested: str | None = None) -> DataFrame:
         .orderBy(F.col("chosen").desc(), F.col("created_at").desc(), F.col("run_id").asc())
         .limit(1)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the ledger
+# queries; the tests compare the Spark jobs with it.
+RUN_LEDGER_SQL = """
+WITH ranked AS (
+  SELECT *, CASE status WHEN 'completed' THEN 3 WHEN 'failed' THEN 2
+                        WHEN 'pending' THEN 1 ELSE 0 END AS precedence
+  FROM run_ledger
+), current_row AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id
+                                 ORDER BY logged_at DESC, precedence DESC, attempt_id DESC) AS rn
+    FROM ranked) WHERE rn = 1
+), done AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC, attempt_id DESC) AS rn
+    FROM run_ledger WHERE status = 'completed') WHERE rn = 1
+), created AS (SELECT run_id, min(logged_at) AS created_at FROM run_ledger GROUP BY run_id)
+SELECT c.run_id, created.created_at, d.logged_at AS transformed_at, c.status, c.producer_count,
+       coalesce(d.raw_count, 0) AS raw_count, coalesce(d.valid_count, 0) AS valid_count,
+       coalesce(d.rejected_count, 0) AS rejected_count,
+       coalesce(d.duplicate_count, 0) AS duplicate_count,
+       CASE WHEN c.status = 'failed' THEN substr(c.error, 1, 1000) END AS error
+FROM current_row c JOIN created USING (run_id) LEFT JOIN done d USING (run_id)
+"""
+
+RECENT_RUNS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY created_at DESC, run_id))::INTEGER AS rank, run_id,
+       created_at, status, raw_count, valid_count, rejected_count, duplicate_count, error
+FROM ({RUN_LEDGER_SQL})
+ORDER BY created_at DESC, run_id
+LIMIT 12
+"""
+
+LATEST_COMPLETED_RUN_SQL = f"""
+SELECT run_id, transformed_at FROM ({RUN_LEDGER_SQL})
+WHERE status = 'completed'
+ORDER BY transformed_at DESC, run_id DESC
+LIMIT 1
+"""
+
+PENDING_RUNS_SQL = """
+SELECT row_number() OVER (ORDER BY created_at, run_id) AS position, run_id, created_at
+FROM run_manifests m
+WHERE NOT EXISTS (SELECT 1 FROM run_ledger l WHERE l.run_id = m.run_id AND l.status = 'completed')
+"""
+
+SELECT_NEWEST_RUN_SQL = f"""
+SELECT run_id, created_at, false AS chosen FROM ({RUN_LEDGER_SQL})
+ORDER BY created_at DESC, run_id
+LIMIT 1
+"""

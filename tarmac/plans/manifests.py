@@ -118,3 +118,49 @@ def build_manifests(messages: DataFrame, existing: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("raw_key")).alias("raw_keys"),
         F.array_sort(F.collect_set("flight_id")).alias("flight_ids"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the manifest
+# queries; the tests compare the Spark jobs with it.
+MANIFEST_ENTRIES_SQL = """
+SELECT run_id, position::INTEGER AS position, raw_key, created_at, producer_count
+FROM (SELECT run_id, created_at, producer_count,
+             generate_subscripts(raw_keys, 1) AS position, unnest(raw_keys) AS raw_key
+      FROM run_manifests)
+"""
+
+SCAN_RUN_RECORDS_SQL = """
+WITH landed AS (
+  SELECT raw_key, payload, payload_base64
+  FROM (SELECT *, row_number() OVER (PARTITION BY raw_key ORDER BY ingested_at) AS rn
+        FROM raw_envelopes)
+  WHERE rn = 1
+), listed AS (
+  SELECT DISTINCT run_id, unnest(raw_keys) AS raw_key FROM run_manifests
+)
+SELECT l.run_id, l.raw_key, d.payload, d.payload_base64
+FROM listed l JOIN landed d ON l.raw_key = d.raw_key
+"""
+
+MISSING_RAW_SQL = """
+WITH listed AS (SELECT DISTINCT run_id, unnest(raw_keys) AS raw_key FROM run_manifests),
+missing AS (
+  SELECT * FROM listed l
+  WHERE NOT EXISTS (SELECT 1 FROM raw_envelopes r WHERE r.raw_key = l.raw_key)
+)
+SELECT run_id, raw_key, count(*) OVER (PARTITION BY run_id) AS missing_in_run FROM missing
+"""
+
+CHECK_MANIFEST_SQL = """
+SELECT run_id, 'empty_keys' AS violation FROM run_manifests WHERE len(raw_keys) = 0
+UNION ALL
+SELECT run_id, 'repeated_keys' FROM run_manifests
+WHERE len(list_distinct(raw_keys)) < len(raw_keys)
+UNION ALL
+SELECT run_id, 'count_mismatch' FROM run_manifests
+WHERE producer_count IS NULL OR len(raw_keys) <> producer_count
+UNION ALL
+SELECT run_id, 'bad_run_id' FROM run_manifests
+WHERE run_id IS NULL OR NOT regexp_full_match(run_id,
+  '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+"""

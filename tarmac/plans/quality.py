@@ -11,7 +11,7 @@ from tarmac.functions import recovered_bytes, utc_date, whole_match
 from tarmac.operators.constraints import duplicate_keys, not_null, orphans, violation_counts
 from tarmac.operators.ranking import positions
 from tarmac.plans.ingest import address_messages, first_landings
-from tarmac.plans.ledger import RUN_STATUSES
+from tarmac.plans.ledger import RUN_LEDGER_SQL, RUN_STATUSES
 
 MAX_DETAIL_CHARS = 8000
 AIRPORT_CODE = "[A-Z]{3}"
@@ -547,3 +547,60 @@ def record_quality(
         F.when(matched, F.col("_n_checked_at")).otherwise(F.col("checked_at")).alias("checked_at"),
     )
     return kept.unionByName(new_rows)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# over stored check outcomes and the ledger; the tests compare the Spark jobs
+# with it.
+VALIDATION_SUMMARY_SQL = """
+SELECT validation_id, count(*) FILTER (WHERE NOT passed) = 0 AS all_passed, count(*) AS tests,
+       count(*) FILTER (WHERE NOT passed) AS failed, count(DISTINCT run_id) AS runs,
+       max(checked_at) AS last_checked_at
+FROM quality_report
+GROUP BY validation_id
+"""
+
+LATEST_VALIDATION_SQL = """
+WITH newest AS (
+  SELECT run_id, arg_max(validation_id, (checked_at, validation_id)) AS validation_id
+  FROM quality_report GROUP BY run_id
+)
+SELECT q.run_id, q.validation_id,
+       row_number() OVER (PARTITION BY q.run_id ORDER BY q.report_id) AS position,
+       q.report_id, q.test_name, q.passed, q.details, q.checked_at
+FROM quality_report q JOIN newest n ON q.run_id = n.run_id AND q.validation_id = n.validation_id
+"""
+
+FAILURE_DRILLDOWN_SQL = """
+SELECT report_id, validation_id, run_id, test_name, details, checked_at
+FROM quality_report WHERE NOT passed
+"""
+
+QUALITY_PASS_RATE_SQL = f"""
+WITH latest AS ({LATEST_VALIDATION_SQL}),
+counts AS (
+  SELECT run_id, count(*) FILTER (WHERE passed) AS passed,
+         count(*) FILTER (WHERE NOT passed) AS failed
+  FROM latest GROUP BY run_id
+)
+SELECT r.run_id, coalesce(c.passed, 0) AS passed, coalesce(c.failed, 0) AS failed,
+       coalesce(c.passed, 0) + coalesce(c.failed, 0) AS total,
+       CASE WHEN coalesce(c.passed, 0) + coalesce(c.failed, 0) = 0 THEN 0
+            ELSE round(100 * c.passed::DECIMAL(20, 0) / (c.passed + c.failed), 0) END::INTEGER
+         AS percent,
+       CASE WHEN coalesce(c.passed, 0) + coalesce(c.failed, 0) = 0 THEN 'awaiting'
+            WHEN coalesce(c.failed, 0) = 0 THEN 'all passed' ELSE 'exceptions' END AS verdict
+FROM ({RUN_LEDGER_SQL}) r LEFT JOIN counts c USING (run_id)
+"""
+
+CHECK_ACCOUNTING_SQL = f"""
+SELECT m.run_id,
+       coalesce(r.status = 'completed', false) AS completed,
+       coalesce(r.producer_count = r.raw_count
+                AND r.raw_count = r.valid_count + r.duplicate_count + r.rejected_count, false)
+         AS balanced,
+       coalesce(r.valid_count = m.unique_event_count
+                AND r.duplicate_count = m.expected_duplicates
+                AND r.rejected_count = m.expected_rejected, false) AS matches
+FROM run_manifests m LEFT JOIN ({RUN_LEDGER_SQL}) r USING (run_id)
+"""
