@@ -143,14 +143,16 @@ def browse_raw_events(lake: DataFrame) -> DataFrame:
     wrapped = F.from_json(
         F.concat(F.lit("["), F.col("payload"), F.lit("]")), T.ArrayType(element), strict
     )
-    parsed = landed.select("raw_key", "payload", wrapped.alias("_doc"))
+    parsed = landed.select(
+        "raw_key", "payload", F.size(wrapped).alias("_n"), F.get(wrapped, 0).alias("_doc")
+    )
     is_object = (
         F.col("payload").rlike("^[ \\t\\n\\r]*\\{")
-        & (F.size("_doc") == F.lit(1))
-        & F.col("_doc")[0].isNotNull()
+        & (F.col("_n") == F.lit(1))
+        & F.col("_doc").isNotNull()
     )
     return parsed.filter(F.coalesce(is_object, F.lit(False))).select(
-        "raw_key", *[F.col("_doc")[0][f].alias(f) for f in BROWSE_FIELDS]
+        "raw_key", *[F.col("_doc")[f].alias(f) for f in BROWSE_FIELDS]
     )
 
 
