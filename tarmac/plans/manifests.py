@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import clamped_epoch_ms, clean_text, raw_key, utf8_text, whole_match
@@ -35,15 +35,36 @@ def listed_keys(manifests: DataFrame) -> DataFrame:
     )
 
 
+def key_date(raw_key_column: Column) -> Column:
+    """The lake date named inside a record address (``raw/date=D/...``)."""
+    return F.to_date(F.regexp_extract(raw_key_column, "^raw/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))
+
+
+def listed_dates_only(lake: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The lake restricted to the dates the manifests' keys name.
+
+    A record's ``lake_date`` is the date inside its address, so no listed
+    record is lost. The date list is tiny (one row per day), so on a lake
+    partitioned by ``lake_date`` Spark prunes every other day's folder at run
+    time instead of scanning the whole lake.
+    """
+    keys = manifests.select(F.explode("raw_keys").alias("raw_key"))
+    dates = keys.select(key_date(F.col("raw_key")).alias("lake_date")).distinct()
+    return lake.join(dates, "lake_date", "left_semi")
+
+
 def scan_run_records(manifests: DataFrame, lake: DataFrame) -> DataFrame:
     """Exactly the landed records each manifest lists.
 
-    The lake is reduced to its first landing per key (an aggregate hashed on
-    ``raw_key``), then joined with the listed keys on ``raw_key``; the
-    per-run de-duplication after the join reuses that partitioning, so the
-    lake is shuffled once.
+    Only the lake dates the manifests name are read. The lake is reduced to
+    its first landing per key (an aggregate hashed on ``raw_key``), then
+    joined with the listed keys on ``raw_key``; the per-run de-duplication
+    after the join reuses that partitioning, so the lake is shuffled once.
     """
-    landed = first_landings(lake.select("raw_key", "ingested_at", "payload", "payload_base64"))
+    relevant = listed_dates_only(lake, manifests)
+    landed = first_landings(
+        relevant.select("raw_key", "ingested_at", "payload", "payload_base64")
+    )
     entries = manifests.select("run_id", F.explode("raw_keys").alias("raw_key"))
     return (
         entries.join(landed, "raw_key")
@@ -55,7 +76,7 @@ def scan_run_records(manifests: DataFrame, lake: DataFrame) -> DataFrame:
 def missing_raw(manifests: DataFrame, lake: DataFrame) -> DataFrame:
     """Listed keys that have not landed, with the count of such keys per run."""
     missing = listed_keys(manifests).join(
-        lake.select("raw_key"), "raw_key", "left_anti"
+        listed_dates_only(lake, manifests).select("raw_key"), "raw_key", "left_anti"
     )
     per_run = missing.groupBy("run_id").agg(F.count(F.lit(1)).alias("missing_in_run"))
     return missing.join(per_run, "run_id").select("run_id", "raw_key", "missing_in_run")
