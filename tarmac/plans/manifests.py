@@ -129,7 +129,7 @@ def build_manifests(messages: DataFrame, existing: DataFrame) -> DataFrame:
     )
     records = addressed.select(
         clean_text(F.col("doc.run_id")).alias("run_id"),
-        clean_text(F.col("doc.flight_id")).alias("flight_id"),
+        F.trim(F.col("doc.flight_id")).alias("flight_id"),
         "raw_key",
     ).filter(F.col("run_id").isNotNull())
     new_records = records.join(existing.select("run_id"), "run_id", "left_anti")
