@@ -604,3 +604,33 @@ SELECT m.run_id,
                 AND r.rejected_count = m.expected_rejected, false) AS matches
 FROM run_manifests m LEFT JOIN ({RUN_LEDGER_SQL}) r USING (run_id)
 """
+
+RECONCILE_DELIVERY_SQL = """
+WITH broker AS (
+  SELECT topic, "partition", "offset", value,
+         'raw/date=' || strftime(epoch_ms(greatest(epoch_ms("timestamp"), 0)), '%Y-%m-%d')
+         || '/topic=' || topic || '/partition=' || "partition"::VARCHAR
+         || '/offset=' || lpad("offset"::VARCHAR, 20, '0') || '.json' AS expected_key
+  FROM broker_messages
+), lake AS (
+  SELECT topic, "partition", "offset", raw_key,
+         coalesce(encode(payload), from_base64(payload_base64)) AS bytes
+  FROM (SELECT *, row_number() OVER (PARTITION BY raw_key ORDER BY ingested_at) AS rn
+        FROM raw_envelopes)
+  WHERE rn = 1 AND kafka_timestamp_ms >= 1775001600000
+), joined AS (
+  SELECT coalesce(b.topic, l.topic) AS topic, coalesce(b."partition", l."partition") AS "partition",
+         coalesce(b."offset", l."offset") AS "offset",
+         b.topic IS NOT NULL AS in_broker, l.topic IS NOT NULL AS in_lake,
+         b.expected_key, l.raw_key, b.value, l.bytes
+  FROM broker b FULL OUTER JOIN lake l
+    ON b.topic = l.topic AND b."partition" = l."partition" AND b."offset" = l."offset"
+)
+SELECT DISTINCT topic, "partition", "offset", issue FROM (
+  SELECT *, 'not_landed' AS issue FROM joined WHERE NOT in_lake
+  UNION ALL SELECT *, 'not_in_broker' FROM joined WHERE NOT in_broker
+  UNION ALL SELECT *, 'wrong_key' FROM joined WHERE in_broker AND in_lake AND raw_key <> expected_key
+  UNION ALL SELECT *, 'bytes_differ' FROM joined
+    WHERE in_broker AND in_lake AND bytes IS DISTINCT FROM value
+)
+"""

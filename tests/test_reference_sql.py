@@ -23,6 +23,7 @@ CASES = [
     (jobs.failure_drilldown, quality.FAILURE_DRILLDOWN_SQL),
     (jobs.quality_pass_rate, quality.QUALITY_PASS_RATE_SQL),
     (jobs.check_accounting, quality.CHECK_ACCOUNTING_SQL),
+    (jobs.reconcile_delivery, quality.RECONCILE_DELIVERY_SQL),
 ]
 
 
