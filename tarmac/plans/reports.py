@@ -299,3 +299,85 @@ def route_network(flights: DataFrame) -> DataFrame:
     return edges.join(by_origin, "origin", "left").join(by_dest, "dest", "left").select(
         "origin", "dest", "flights", "origin_flights", "dest_flights"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the raw-event
+# views; DuckDB's JSON reader is strict, as raw browsing requires. The tests
+# compare the Spark jobs with it.
+BROWSE_RAW_EVENTS_SQL = """
+WITH landed AS (
+  SELECT raw_key, payload
+  FROM (SELECT *, row_number() OVER (PARTITION BY raw_key ORDER BY ingested_at) AS rn
+        FROM raw_envelopes)
+  WHERE rn = 1
+)
+SELECT raw_key,
+       json_extract_string(payload, '$.run_id') AS run_id,
+       json_extract_string(payload, '$.event_id') AS event_id,
+       json_extract_string(payload, '$.event_type') AS event_type,
+       json_extract_string(payload, '$.flight_id') AS flight_id,
+       json_extract_string(payload, '$.flight_number') AS flight_number,
+       json_extract_string(payload, '$.timestamp') AS timestamp,
+       json_extract_string(payload, '$.gate') AS gate,
+       json_extract_string(payload, '$.delay_min') AS delay_min,
+       json_extract_string(payload, '$.pax_id') AS pax_id
+FROM landed
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+"""
+
+EVENT_DISTRIBUTION_SQL = f"""
+WITH raw AS ({BROWSE_RAW_EVENTS_SQL}),
+listed AS (SELECT DISTINCT run_id, unnest(raw_keys) AS raw_key FROM run_manifests),
+types AS (SELECT unnest(['flight_scheduled', 'gate_change', 'passenger_checkin',
+                         'flight_delay', 'flight_departed']) AS event_type),
+counts AS (
+  SELECT l.run_id, r.event_type, count(*) AS events
+  FROM listed l JOIN raw r ON l.raw_key = r.raw_key AND r.run_id = l.run_id
+  GROUP BY l.run_id, r.event_type
+)
+SELECT m.run_id, t.event_type, coalesce(c.events, 0) AS events
+FROM run_manifests m CROSS JOIN types t
+LEFT JOIN counts c ON c.run_id = m.run_id AND c.event_type = t.event_type
+"""
+
+CAPPED_RAW_EVENTS_SQL = f"""
+WITH raw AS ({BROWSE_RAW_EVENTS_SQL}),
+entries AS (
+  SELECT run_id, generate_subscripts(raw_keys, 1) AS position, unnest(raw_keys) AS raw_key
+  FROM run_manifests
+)
+SELECT e.run_id, e.position::INTEGER AS position, e.raw_key, r.event_type
+FROM entries e JOIN raw r ON e.raw_key = r.raw_key
+WHERE e.position <= 500
+"""
+
+FLIGHT_TIMELINE_SQL = f"""
+WITH raw AS ({BROWSE_RAW_EVENTS_SQL}),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY flight_id, event_id ORDER BY raw_key DESC) AS rn
+    FROM raw WHERE flight_id IS NOT NULL AND event_id IS NOT NULL)
+  WHERE rn = 1
+), timed AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(timestamp, ' '),
+    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+    THEN try_cast(trim(timestamp, ' ') AS TIMESTAMPTZ) END AS parsed_at
+  FROM kept
+)
+SELECT flight_id,
+       row_number() OVER (PARTITION BY flight_id ORDER BY parsed_at NULLS LAST, raw_key) AS seq,
+       event_id, raw_key, event_type,
+       CASE event_type
+         WHEN 'flight_scheduled' THEN 'Flight scheduled'
+         WHEN 'flight_delay' THEN 'Delay reported'
+         WHEN 'gate_change' THEN 'Gate updated'
+         WHEN 'passenger_checkin' THEN 'Passenger checked in'
+         WHEN 'flight_departed' THEN 'Flight departed'
+         ELSE event_type END AS label,
+       CASE WHEN length(gate) > 0 THEN 'Gate ' || gate
+            WHEN length(delay_min) > 0 AND coalesce(try_cast(delay_min AS DOUBLE) <> 0, true)
+              THEN '+' || delay_min || ' minutes'
+            WHEN length(pax_id) > 0 THEN 'Booking ' || string_split(pax_id, '-')[-1]
+            ELSE 'Operational event' END AS detail
+FROM timed
+"""

@@ -1,7 +1,7 @@
 import pytest
 
 from tarmac import jobs
-from tarmac.plans import ingest, ledger, manifests, quality
+from tarmac.plans import ingest, ledger, manifests, quality, reports
 from tests.reference import as_bag, duckdb_rows
 
 CASES = [
@@ -24,6 +24,10 @@ CASES = [
     (jobs.quality_pass_rate, quality.QUALITY_PASS_RATE_SQL),
     (jobs.check_accounting, quality.CHECK_ACCOUNTING_SQL),
     (jobs.reconcile_delivery, quality.RECONCILE_DELIVERY_SQL),
+    (jobs.browse_raw_events, reports.BROWSE_RAW_EVENTS_SQL),
+    (jobs.event_distribution, reports.EVENT_DISTRIBUTION_SQL),
+    (jobs.capped_raw_events, reports.CAPPED_RAW_EVENTS_SQL),
+    (jobs.flight_timeline, reports.FLIGHT_TIMELINE_SQL),
 ]
 
 
