@@ -128,8 +128,8 @@ def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed record with its failing reject codes."""
-    validated = normalization(spark, tables_dir).validated
-    return validated.select("run_id", "raw_key", "validation_error")
+    records = normalization(spark, tables_dir).records
+    return records.select("run_id", "raw_key", "validation_error")
 
 
 def schedule_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +206,8 @@ class _Derived:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.tables = _tables(spark, tables_dir)
         self.norm = Normalization(
-            manifests.scan_run_records(self.tables.run_manifests, self.tables.raw_envelopes)
+            manifests.scan_run_records(self.tables.run_manifests, self.tables.raw_envelopes),
+            shared=True,
         )
 
     @cached_property

@@ -75,7 +75,7 @@ def _ledger_rows(frame: DataFrame, attempt_id: str, status: str, clock: datetime
 
 def stage_runs(manifests: DataFrame, lake: DataFrame, clock: datetime) -> tuple[Normalization, Staged]:
     """Classify the listed records of ``manifests`` and derive their rows."""
-    norm = Normalization(scan_run_records(manifests, lake))
+    norm = Normalization(scan_run_records(manifests, lake), shared=True)
     staged = Staged(
         flights=state.flight_state(norm.events),
         delays=state.delay_observations(norm.events),

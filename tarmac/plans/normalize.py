@@ -157,12 +157,14 @@ class Normalization:
     the stages below re-read it column-pruned instead of parsing again.
     The decisions are then made on narrow frames (``decisions``), and the
     wide record columns are joined back only for the jobs that need them
-    (``classified``, ``events``).
+    (``classified``, ``events``). With ``shared`` the decisions and events
+    are written too, for jobs that read them several times.
     """
 
-    def __init__(self, scan: DataFrame, persist: bool = True):
+    def __init__(self, scan: DataFrame, persist: bool = True, shared: bool = False):
         self.scan = scan
         self.persist = persist
+        self.shared = persist and shared
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -186,10 +188,6 @@ class Normalization:
             records = work_table(records, "records")
         return records
 
-    @cached_property
-    def validated(self) -> DataFrame:
-        return self.records
-
     @cached_property
     def schedule_parents(self) -> DataFrame:
         """Per (run_id, flight_id), the earliest row-valid schedule, ordered by
@@ -341,7 +339,7 @@ class Normalization:
         decided = joined.select(
             "run_id", "raw_key", "event_id", disposition.alias("disposition"), "reject_reason"
         )
-        if self.persist:
+        if self.shared:
             decided = work_table(decided, "decisions")
         return decided
 
@@ -374,6 +372,6 @@ class Normalization:
             "gate",
             "pax_id",
         )
-        if self.persist:
+        if self.shared:
             events = work_table(events, "events")
         return events

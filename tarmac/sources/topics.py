@@ -28,7 +28,8 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
 
 def read_message_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Broker-shaped messages from Parquet files, as a stream with an explicit
-    schema (stands in for the topic where no broker is reachable)."""
+    schema (stands in for the topic where no broker is reachable). New files
+    may arrive in the folder itself or in ``key=value`` subfolders."""
     return spark.readStream.schema(BROKER_MESSAGE_SCHEMA).parquet(folder)
 
 
