@@ -28,6 +28,8 @@ from tarmac.plans import (
     state,
 )
 from tarmac.sources import lake
+from tarmac.sources import manifests as manifest_files
+from tarmac.sources.worktables import work_table
 from tarmac.plans.normalize import FIELD_COLUMNS, Normalization
 from tarmac.session import shared_dir, use_utc
 from tarmac.sources.store import Store
@@ -542,9 +544,13 @@ def backfill_raw_lake(
 
 
 def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifests for runs delivered on the topic that have none yet."""
+    """Manifests for runs delivered on the topic that have none yet, written
+    one per run to a new manifest folder in the shared folder."""
     t = _tables(spark, tables_dir)
-    return manifests.build_manifests(t.broker_messages, t.run_manifests)
+    built = work_table(manifests.build_manifests(t.broker_messages, t.run_manifests), "built")
+    folder = f"{shared_dir(spark)}/tarmac-manifests-{uuid.uuid4().hex}"
+    manifest_files.write_new_manifests(built, folder, t.run_manifests)
+    return built
 
 
 def republish_events(spark: SparkSession, tables_dir: str) -> DataFrame:

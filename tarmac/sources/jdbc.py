@@ -43,3 +43,17 @@ def stage_to_database(
         frame.write.jdbc(
             url=url, table=f"{schema}.{name}", mode="append", properties=options
         )
+
+
+def read_database_table(
+    spark, url: str, table: str, properties: dict[str, str], partition_column: str | None = None,
+    lower: int | None = None, upper: int | None = None, partitions: int = MAX_WRITERS,
+):
+    """Read a table of an external database for reporting, in parallel over a
+    numeric column when one is given."""
+    if partition_column is None:
+        return spark.read.jdbc(url=url, table=table, properties=properties)
+    return spark.read.jdbc(
+        url=url, table=table, column=partition_column, lowerBound=lower, upperBound=upper,
+        numPartitions=partitions, properties=properties,
+    )

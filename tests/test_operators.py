@@ -99,3 +99,35 @@ def test_merge_children(spark):
         spark.createDataFrame([("x", "r", "k", "new", "p", t2)], rej),
     ).collect()
     assert [(r["reason"], r["rejected_at"]) for r in merged] == [("new", t1.replace(tzinfo=None))]
+
+
+def test_first_per_key_groups_nulls_and_orders(spark):
+    from tarmac.operators.dedup import first_per_key
+
+    frame = spark.createDataFrame(
+        [("a", 3, "x"), ("a", 1, "y"), (None, 5, "z"), (None, 2, "w"), ("b", 1, "v")],
+        "k string, n int, s string",
+    )
+    out = {r["k"]: (r["n"], r["s"]) for r in first_per_key(frame, ["k"], [F.col("n").asc()]).collect()}
+    assert out == {"a": (1, "y"), None: (2, "w"), "b": (1, "v")}
+
+
+def test_manifest_files_round_trip(spark):
+    import uuid
+
+    from tarmac.schemas import MANIFEST_SCHEMA
+    from tarmac.session import shared_dir
+    from tarmac.sources.manifests import read_manifests, write_new_manifests
+
+    folder = f"{shared_dir(spark)}/test-manifests-{uuid.uuid4().hex}"
+    at = datetime(2026, 4, 2, tzinfo=timezone.utc)
+    rows = [("r1", at, 2, 2, 0, 0, 1, 0, 0, ["k1", "k2"], ["f1"]),
+            ("r2", at, 1, 1, 0, 0, 1, 0, 0, ["k3"], ["f2"])]
+    manifests = spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    empty = spark.createDataFrame([], MANIFEST_SCHEMA)
+    assert write_new_manifests(manifests, folder, empty).count() == 2
+    again = write_new_manifests(manifests, folder, read_manifests(spark, folder))
+    assert again.count() == 0
+    back = read_manifests(spark, folder)
+    assert sorted(r["run_id"] for r in back.collect()) == ["r1", "r2"]
+    assert read_manifests(spark, folder, "r2").collect()[0]["raw_keys"] == ["k3"]
