@@ -203,13 +203,15 @@ def latest_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class _Derived:
-    """The derived tables of one classification, built lazily and shared."""
+    """The derived tables of one classification, built lazily. With
+    ``shared`` the decisions and clean events are written once for the
+    several tables that read them; single-table jobs pass ``shared=False``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, shared: bool = True):
         self.tables = _tables(spark, tables_dir)
         self.norm = Normalization(
             manifests.scan_run_records(self.tables.run_manifests, self.tables.raw_envelopes),
-            shared=True,
+            shared=shared,
         )
 
     @cached_property
@@ -246,7 +248,7 @@ def flight_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights with city and coordinates of both airports."""
-    d = _Derived(spark, tables_dir)
+    d = _Derived(spark, tables_dir, shared=False)
     return reports.enrich_airports(
         d.flights.select("source_run_id", "flight_id", "origin", "dest"), d.tables.airports
     ).select(
@@ -270,13 +272,13 @@ def departure_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_flights(spark: SparkSession, tables_dir: str, q: str = "") -> DataFrame:
     """Flights matching a case-insensitive text search (all flights for '')."""
-    d = _Derived(spark, tables_dir)
+    d = _Derived(spark, tables_dir, shared=False)
     return reports.search_flights(d.flights, d.tables.airports, q)
 
 
 def flight_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All flights in order of scheduled departure."""
-    return reports.flight_schedule(_Derived(spark, tables_dir).flights)
+    return reports.flight_schedule(_Derived(spark, tables_dir, shared=False).flights)
 
 
 def browse_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +319,7 @@ def operations_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed routes with flight counts per route and per airport."""
-    return reports.route_network(_Derived(spark, tables_dir).flights)
+    return reports.route_network(_Derived(spark, tables_dir, shared=False).flights)
 
 
 # ---------------------------------------------------------------- run ledger
@@ -419,7 +421,7 @@ def check_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_final_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights missing the expected final state."""
-    return quality.check_final_state(_Derived(spark, tables_dir).flights)
+    return quality.check_final_state(_Derived(spark, tables_dir, shared=False).flights)
 
 
 def reconcile_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
