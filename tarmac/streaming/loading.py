@@ -9,7 +9,9 @@ outcome to a results table, and keeps waiting runs for the next trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.plans import load
 from tarmac.schemas import MANIFEST_SCHEMA
 from tarmac.sources.store import Store
+from tarmac.sources.worktables import work_table
 
+# Outcomes of every load attempt; ``sequence`` orders them (the latest wins).
 OUTCOME_SCHEMA = (
     "run_id string, status string, raw_count long, valid_count long, duplicate_count long, "
-    "rejected_count long, error string, missing_records long, batch_id long"
+    "rejected_count long, error string, missing_records long, sequence long"
 )
 
-# Manifests of runs still waiting for records, one folder per micro-batch.
+# Manifests of runs still waiting for records, one folder per load attempt.
 WAITING_SCHEMA = T.StructType(
-    list(MANIFEST_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())]
+    list(MANIFEST_SCHEMA.fields) + [T.StructField("sequence", T.LongType())]
 )
 
 
@@ -40,52 +44,112 @@ def _outcomes(spark: SparkSession, results_dir: str) -> DataFrame:
     return spark.read.schema(OUTCOME_SCHEMA).parquet(results_dir)
 
 
+LakeSource = Union[DataFrame, Callable[[], DataFrame]]
+
+
+def _current_lake(lake: LakeSource) -> DataFrame:
+    """The lake as of now: a callable is asked again on every micro-batch, so
+    records that landed since the last trigger are seen."""
+    return lake() if callable(lake) else lake
+
+
+def _prepare(spark: SparkSession, results_dir: str) -> str:
+    spark.createDataFrame([], OUTCOME_SCHEMA).write.mode("append").parquet(results_dir)
+    waiting_dir = f"{results_dir.rstrip('/')}_waiting"
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(
+        f"{waiting_dir}/sequence=-1"
+    )
+    return waiting_dir
+
+
+def _next_sequence(spark: SparkSession, results_dir: str) -> int:
+    """One more than the largest sequence recorded so far (loads of one
+    results folder run one at a time)."""
+    last = _outcomes(spark, results_dir).agg(F.max("sequence").alias("s")).first()["s"]
+    return 0 if last is None else last + 1
+
+
+def _load_batch(
+    spark: SparkSession,
+    arrived: DataFrame,
+    lake: LakeSource,
+    store: Store,
+    results_dir: str,
+    clock: datetime | None,
+) -> None:
+    """Load newly arrived manifests together with the runs still waiting for
+    records; record every outcome and keep runs with unlanded keys waiting."""
+    sequence = _next_sequence(spark, results_dir)
+    waiting_dir = f"{results_dir.rstrip('/')}_waiting"
+    waiting_all = spark.read.schema(WAITING_SCHEMA).parquet(waiting_dir)
+    newest = waiting_all.agg(F.max("sequence").alias("sequence"))
+    waiting = waiting_all.join(newest, "sequence", "left_semi").drop("sequence")
+    done = store.ledger().filter(F.col("status") == F.lit("completed")).select("run_id")
+    candidates = arrived.select(*MANIFEST_SCHEMA.fieldNames()).unionByName(waiting)
+    candidates = candidates.dropDuplicates(["run_id"])
+    todo = candidates.join(done, "run_id", "left_anti")
+    skipped = candidates.join(done, "run_id", "left_semi")
+    outcome = load.load_runs(
+        store,
+        todo,
+        _current_lake(lake),
+        clock=clock,
+        with_missing=True,
+        claimants=skipped,
+        all_manifests=candidates,
+    )
+    outcome = work_table(outcome, "stream-outcome")
+    still_waiting = todo.join(
+        outcome.filter(F.col("missing_records") > 0).select("run_id"), "run_id", "left_semi"
+    )
+    still_waiting.write.parquet(f"{waiting_dir}/sequence={sequence}")
+    outcome.withColumn("sequence", F.lit(sequence).cast("long")).write.mode("append").parquet(
+        results_dir
+    )
+
+
 def stream_load_runs(
     manifests: DataFrame,
-    lake: DataFrame,
+    lake: LakeSource,
     store: Store,
     results_dir: str,
     checkpoint_dir: str,
     clock: datetime | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start loading runs from a manifest stream into ``store``."""
+    """Start loading runs from a manifest stream into ``store``.
+
+    ``lake`` is the raw lake, or a function returning it as of now (use one
+    when records keep landing while the stream runs).
+    """
     spark = manifests.sparkSession
-    spark.createDataFrame([], OUTCOME_SCHEMA).write.mode("append").parquet(results_dir)
-    waiting_dir = f"{results_dir.rstrip('/')}_waiting"
-    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(
-        f"{waiting_dir}/batch_id=-1"
-    )
+    _prepare(spark, results_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        waiting_all = spark.read.schema(WAITING_SCHEMA).parquet(waiting_dir)
-        newest = waiting_all.agg(F.max("batch_id").alias("batch_id"))
-        waiting = waiting_all.join(newest, "batch_id", "left_semi").drop("batch_id")
-        done = store.ledger().filter(F.col("status") == F.lit("completed")).select("run_id")
-        arrived = batch.select(*MANIFEST_SCHEMA.fieldNames()).unionByName(waiting)
-        arrived = arrived.dropDuplicates(["run_id"])
-        todo = arrived.join(done, "run_id", "left_anti")
-        skipped = arrived.join(done, "run_id", "left_semi")
-        outcome = load.load_runs(
-            store, todo, lake, clock=clock, with_missing=True, claimants=skipped,
-            all_manifests=arrived,
-        )
-        outcome.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            results_dir
-        )
-        still_waiting = todo.join(
-            outcome.filter(F.col("missing_records") > 0).select("run_id"), "run_id", "left_semi"
-        )
-        still_waiting.write.parquet(f"{waiting_dir}/batch_id={batch_id}")
+        _load_batch(spark, batch, lake, store, results_dir, clock)
 
     writer = manifests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def retry_waiting_runs(
+    spark: SparkSession,
+    lake: LakeSource,
+    store: Store,
+    results_dir: str,
+    clock: datetime | None = None,
+) -> None:
+    """Retry the runs still waiting for records without a new manifest, for
+    schedules where no manifest arrives for a while."""
+    _prepare(spark, results_dir)
+    empty = spark.createDataFrame([], MANIFEST_SCHEMA)
+    _load_batch(spark, empty, lake, store, results_dir, clock)
+
+
 def latest_outcomes(spark: SparkSession, results_dir: str) -> DataFrame:
     """One row per processed run: its latest outcome across micro-batches."""
     latest = _outcomes(spark, results_dir).groupBy("run_id").agg(
-        F.max(F.struct("batch_id", *[c for c in load.RESULT_COLUMNS if c != "run_id"])).alias("o")
+        F.max(F.struct("sequence", *[c for c in load.RESULT_COLUMNS if c != "run_id"])).alias("o")
     )
     return latest.select("run_id", *[F.col(f"o.{c}").alias(c) for c in load.RESULT_COLUMNS[1:]])
