@@ -74,3 +74,27 @@ def test_ledger_fold_matches_a_model(spark, log):
             current[9][:1000] if current[2] == "failed" else None,
         )
     assert got == expected
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(order=st.permutations(list(range(24))), parts=st.integers(min_value=1, max_value=5))
+def test_classification_ignores_arrival_order(spark, order, parts):
+    from collections import Counter
+
+    from tarmac.plans.normalize import Normalization
+    from tests.feeds import SCAN_SCHEMA, scan_rows
+    from tests.test_normalize import dirty_batch_payloads
+
+    payloads = dirty_batch_payloads()
+    assert len(payloads) == 24
+    shuffled = [payloads[i] for i in order]
+
+    def outcome(rows):
+        scan = spark.createDataFrame(scan_rows(rows), SCAN_SCHEMA).repartition(parts)
+        decisions = Normalization(scan, persist=False).decisions.collect()
+        by_key = {k: text for _, k, text, _ in scan_rows(rows)}
+        return Counter((by_key[d["raw_key"]], d["disposition"], d["reject_reason"]) for d in decisions)
+
+    baseline = outcome(payloads)
+    assert outcome(shuffled) == baseline
+    assert sum(1 for (_, d, _) in baseline.elements() if d == "valid") == 14
