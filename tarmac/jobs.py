@@ -430,10 +430,7 @@ def reconcile_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reconcile_delivery(t.broker_messages, t.raw_envelopes)
 
 
-def run_quality_suite(
-    spark: SparkSession, tables_dir: str, validation_id: str = DEFAULT_VALIDATION_ID
-) -> DataFrame:
-    """Every check for every manifested run under one validation ID."""
+def _quality_results(spark: SparkSession, tables_dir: str, validation_id: str) -> DataFrame:
     d = _Derived(spark, tables_dir)
     t = d.tables
     return quality.run_quality_suite(
@@ -454,15 +451,40 @@ def run_quality_suite(
     )
 
 
+def _record(
+    spark: SparkSession, tables_dir: str, results: DataFrame, checked_at: datetime
+) -> DataFrame:
+    """Upsert ``results`` into the stored report and write the new version
+    to a store seeded from the folder; returns the written report."""
+    store = new_store(spark, tables_dir)
+    merged = quality.record_quality(store.quality_report(), results, checked_at)
+    store.write_quality_report(merged, version=1)
+    return store.quality_report()
+
+
+def run_quality_suite(
+    spark: SparkSession,
+    tables_dir: str,
+    validation_id: str = DEFAULT_VALIDATION_ID,
+    checked_at: datetime | None = None,
+) -> DataFrame:
+    """Every check for every manifested run under one validation ID, recorded
+    in the quality report; returns the outcome rows."""
+    results = work_table(_quality_results(spark, tables_dir, validation_id), "quality-results")
+    _record(spark, tables_dir, results, checked_at or datetime.now(timezone.utc))
+    return results
+
+
 def record_quality(
     spark: SparkSession,
     tables_dir: str,
     validation_id: str = DEFAULT_VALIDATION_ID,
     checked_at: datetime = DEFAULT_CHECKED_AT,
 ) -> DataFrame:
-    """The stored quality report with one validation's outcomes upserted."""
-    results = run_quality_suite(spark, tables_dir, validation_id)
-    return quality.record_quality(_tables(spark, tables_dir).quality_report, results, checked_at)
+    """The stored quality report with one validation's outcomes upserted,
+    written as the report's new version."""
+    results = work_table(_quality_results(spark, tables_dir, validation_id), "quality-results")
+    return _record(spark, tables_dir, results, checked_at)
 
 
 # ---------------------------------------------------------------- ownership
