@@ -27,14 +27,13 @@ from tarmac.plans import (
     reports,
     state,
 )
-from tarmac.sources import lake
-from tarmac.sources import manifests as manifest_files
-from tarmac.sources.worktables import work_table
 from tarmac.plans.normalize import FIELD_COLUMNS, Normalization
 from tarmac.session import shared_dir, use_utc
+from tarmac.sources import lake
+from tarmac.sources import manifests as manifest_files
 from tarmac.sources.store import Store
-
 from tarmac.sources.tables import Tables
+from tarmac.sources.worktables import work_table
 
 
 # Defaults for jobs that stamp a validation; callers normally pass their own.
@@ -172,8 +171,8 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: raw, valid, duplicate and rejected counts and their balance."""
     t = _tables(spark, tables_dir)
-    classified = Normalization(manifests.scan_run_records(t.run_manifests, t.raw_envelopes))
-    return outcomes.run_accounting(t.run_manifests, classified.decisions)
+    norm = Normalization(manifests.scan_run_records(t.run_manifests, t.raw_envelopes))
+    return outcomes.run_accounting(t.run_manifests, norm.decisions)
 
 
 # ---------------------------------------------------------------- flight model
