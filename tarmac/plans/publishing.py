@@ -42,9 +42,11 @@ def dashboard_snapshot(
     Sections: ``runs`` (the ``recent`` newest), and for those runs
     ``flights`` (board rows with airport places), ``checks`` (latest
     validation), ``raw_events`` (first ``raw_cap`` listed records) and
-    ``warnings``. Every line carries the label, its section and run, and the
-    item as JSON; no section is gathered into one row, so the document
-    scales with the runs shown. Job state is not included.
+    ``warnings``. Every line carries the label, its section and run, a
+    ``sort_key`` (JSON of the fields that order items within a section, such
+    as rank or position) and the item as JSON; no section is gathered into
+    one row, so the document scales with the runs shown. Job state is not
+    included.
     """
     shown = recent_runs(runs, recent)
     scope = shown.select("run_id")
