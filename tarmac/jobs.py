@@ -293,9 +293,8 @@ def flight_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capped_raw_events(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
     """The first ``k`` listed records of each run that landed and parse."""
     t = _tables(spark, tables_dir)
-    return reports.capped_raw_events(
-        t.run_manifests, reports.browse_raw_events(t.raw_envelopes), k
-    )
+    listed_days = manifests.listed_dates_only(t.raw_envelopes, t.run_manifests)
+    return reports.capped_raw_events(t.run_manifests, reports.browse_raw_events(listed_days), k)
 
 
 def raw_event_warnings(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
@@ -307,7 +306,8 @@ def raw_event_warnings(spark: SparkSession, tables_dir: str, k: int = 500) -> Da
 def event_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw messages per run and event type."""
     t = _tables(spark, tables_dir)
-    return reports.event_distribution(t.run_manifests, reports.browse_raw_events(t.raw_envelopes))
+    listed_days = manifests.listed_dates_only(t.raw_envelopes, t.run_manifests)
+    return reports.event_distribution(t.run_manifests, reports.browse_raw_events(listed_days))
 
 
 def operations_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
