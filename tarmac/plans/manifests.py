@@ -107,8 +107,9 @@ def check_manifest(manifests: DataFrame) -> DataFrame:
 def build_manifests(messages: DataFrame, existing: DataFrame) -> DataFrame:
     """Describe each run delivered on the topic that has no manifest yet.
 
-    A message belongs to the run named by the trimmed, non-blank ``run_id``
-    member of its JSON object value (parsed as leniently as event payloads).
+    A message belongs to the run named by the trimmed, non-blank string
+    member ``run_id`` of its JSON object value (parsed as leniently as event
+    payloads).
     ``raw_keys`` lists the messages' addresses and ``flight_ids`` their
     distinct trimmed flight IDs, both sorted in binary order. A run ID that
     already has a manifest is refused (exact, case-sensitive match).
@@ -116,9 +117,10 @@ def build_manifests(messages: DataFrame, existing: DataFrame) -> DataFrame:
     The key list is one array per run by definition of the manifest format;
     it is built with a partial ``collect_list`` per run.
     """
+    # run_id is read as a variant so that only a JSON string counts
     parsed = F.from_json(
         utf8_text(F.col("value")),
-        "run_id STRING, flight_id STRING",
+        "run_id VARIANT, flight_id STRING",
         {"mode": "PERMISSIVE"},
     )
     addressed = messages.select(
@@ -127,8 +129,10 @@ def build_manifests(messages: DataFrame, existing: DataFrame) -> DataFrame:
             F.col("topic"), F.col("partition"), F.col("offset"), clamped_epoch_ms(F.col("timestamp"))
         ).alias("raw_key"),
     )
+    is_text = F.schema_of_variant(F.col("doc.run_id")) == F.lit("STRING")
+    run_text = F.variant_get(F.col("doc.run_id"), "$", "string")
     records = addressed.select(
-        clean_text(F.col("doc.run_id")).alias("run_id"),
+        F.when(is_text, clean_text(run_text)).alias("run_id"),
         F.trim(F.col("doc.flight_id")).alias("flight_id"),
         "raw_key",
     ).filter(F.col("run_id").isNotNull())

@@ -34,6 +34,7 @@ def test_build_manifests(spark):
         msg(6, b"\xff\xfe"),
         msg(7, None),
         msg(8, b"[1, 2]"),
+        msg(9, b'{"run_id": 12345, "flight_id": "F7"}'),
     ]
     existing = spark.createDataFrame(
         [("old-run", at, 1, 1, 0, 0, 1, 0, 0, ["k"], ["F9"])], MANIFEST_SCHEMA
