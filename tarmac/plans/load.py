@@ -10,6 +10,9 @@ succeeds or fails on its own. The outcome of a run:
   constraint;
 * ``completed`` otherwise, with its raw, valid, duplicate and rejected counts.
 
+Before anything is published, the staged rows are also audited for repeated
+keys and missing parents; the findings are recorded in the store.
+
 A completed run's rows are merged with what the store already publishes for
 it (by the merge rules), written under the load's attempt ID, and published
 by appending the ``completed`` ledger row last. Loading the same input again
@@ -183,6 +186,30 @@ def decide(
     )
 
 
+def audit_staged(staged: Staged, manifests: DataFrame) -> DataFrame:
+    """Key and reference findings in a load's staged rows, per run:
+    ``duplicate_key`` when a row holds a key value another staged row holds
+    too, ``orphan`` when a child row's parent is missing. The findings are
+    recorded with the load; failing a run is left to the status rules."""
+    spark = staged.flights.sparkSession
+    no_report = spark.createDataFrame(
+        [], "report_id long, validation_id string, run_id string, test_name string"
+    )
+    no_runs = spark.createDataFrame([], "run_id string")
+    duplicates = quality.runs_holding_duplicate_keys(
+        staged.flights, staged.delays, staged.passengers, staged.rejected, no_report, no_runs
+    ).select("run_id", F.lit("duplicate_key").alias("finding"), F.lit("").alias("detail"))
+    lonely = quality.foreign_key_orphans(
+        staged.flights, staged.delays, staged.passengers, staged.rejected, no_report, manifests,
+        no_runs,
+    ).select(
+        F.col("owner_run").alias("run_id"),
+        F.lit("orphan").alias("finding"),
+        F.concat_ws(" ", "relation", "child_key").alias("detail"),
+    )
+    return duplicates.unionByName(lonely)
+
+
 def load_runs(
     store: Store,
     manifests: DataFrame,
@@ -258,6 +285,10 @@ def load_runs(
         staged.passengers.select("run_id", "pax_id", "flight_id").join(created, "run_id"),
     )
     done_runs = outcome.filter(F.col("status") == F.lit("completed")).select("run_id")
+    store.write_audit(
+        audit_staged(staged, all_manifests).join(chosen.select("run_id"), "run_id", "left_semi"),
+        attempt_id,
+    )
 
     def ours(frame: DataFrame, run_column: str) -> DataFrame:
         return frame.join(done_runs.withColumnRenamed("run_id", run_column), run_column, "left_semi")
