@@ -593,3 +593,16 @@ def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{shared_dir(spark)}/tarmac-snapshot-{uuid.uuid4().hex}"
     publishing.export_snapshot(document, path)
     return spark.read.schema(document.schema).json(path)
+
+
+def run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per manifested run: load status, record accounting and quality verdict."""
+    t = _tables(spark, tables_dir)
+    norm = Normalization(manifests.scan_run_records(t.run_manifests, t.raw_envelopes))
+    runs = ledger.fold_ledger(t.run_ledger)
+    return quality.run_health(
+        t.run_manifests,
+        outcomes.run_accounting(t.run_manifests, norm.decisions),
+        runs,
+        quality.quality_pass_rate(runs, quality.latest_validation(t.quality_report)),
+    )

@@ -634,3 +634,34 @@ SELECT DISTINCT topic, "partition", "offset", issue FROM (
     WHERE in_broker AND in_lake AND bytes IS DISTINCT FROM value
 )
 """
+
+
+def run_health(
+    manifests: DataFrame, accounting: DataFrame, runs: DataFrame, pass_rate: DataFrame
+) -> DataFrame:
+    """One row per manifested run: its recorded load status and error, its
+    record accounting against the lake, and its latest quality verdict
+    (``awaiting`` when no checks are stored)."""
+    status = runs.select("run_id", F.col("status").alias("load_status"), "transformed_at", "error")
+    verdicts = pass_rate.select("run_id", F.col("percent").alias("quality_percent"), "verdict")
+    joined = (
+        manifests.select("run_id", "created_at")
+        .join(accounting, "run_id", "left")
+        .join(status, "run_id", "left")
+        .join(verdicts, "run_id", "left")
+    )
+    return joined.select(
+        "run_id",
+        "created_at",
+        F.coalesce(F.col("load_status"), F.lit("never loaded")).alias("load_status"),
+        "transformed_at",
+        "producer_count",
+        "raw_count",
+        "valid_count",
+        "duplicate_count",
+        "rejected_count",
+        "balanced",
+        F.coalesce(F.col("quality_percent"), F.lit(0)).alias("quality_percent"),
+        F.coalesce(F.col("verdict"), F.lit("awaiting")).alias("verdict"),
+        "error",
+    )

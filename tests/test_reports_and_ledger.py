@@ -132,3 +132,19 @@ def test_search_and_departure_board(spark):
     assert (board["time_utc"], board["date_utc"], board["gate_text"], board["delay_min"]) == (
         "09:05", "Mar 4, 2026", "—", 0
     )
+
+
+def test_run_health_combines_the_run_views(spark, data_dir):
+    from tarmac import jobs
+
+    tables = f"{data_dir}/sf0.01"
+    health = {r["run_id"]: r for r in jobs.run_health(spark, tables).collect()}
+    accounting = {r["run_id"]: r for r in jobs.run_accounting(spark, tables).collect()}
+    runs = {r["run_id"]: r for r in jobs.run_ledger(spark, tables).collect()}
+    rates = {r["run_id"]: r for r in jobs.quality_pass_rate(spark, tables).collect()}
+    assert set(health) == set(accounting)
+    for run, row in health.items():
+        assert row["valid_count"] == accounting[run]["valid_count"]
+        assert row["balanced"] == accounting[run]["balanced"]
+        assert row["load_status"] == (runs[run]["status"] if run in runs else "never loaded")
+        assert row["verdict"] == (rates[run]["verdict"] if run in rates else "awaiting")
