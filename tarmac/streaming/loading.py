@@ -59,14 +59,23 @@ def _prepare(spark: SparkSession, results_dir: str) -> str:
     spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(
         f"{waiting_dir}/sequence=-1"
     )
+    spark.createDataFrame([], "sequence long").write.mode("append").parquet(
+        f"{results_dir.rstrip('/')}_sequences"
+    )
     return waiting_dir
 
 
-def _next_sequence(spark: SparkSession, results_dir: str) -> int:
-    """One more than the largest sequence recorded so far (loads of one
-    results folder run one at a time)."""
-    last = _outcomes(spark, results_dir).agg(F.max("sequence").alias("s")).first()["s"]
-    return 0 if last is None else last + 1
+def _claim_sequence(spark: SparkSession, results_dir: str) -> int:
+    """Claim the next load sequence: one more than the largest claimed so
+    far, recorded before the load writes anything, so a load that fails
+    part-way never reuses its number (loads of one results folder run one
+    at a time)."""
+    log = f"{results_dir.rstrip('/')}_sequences"
+    claimed = spark.read.schema("sequence long").parquet(log)
+    last = claimed.agg(F.max("sequence").alias("s")).first()["s"]
+    sequence = 0 if last is None else last + 1
+    spark.createDataFrame([(sequence,)], "sequence long").write.mode("append").parquet(log)
+    return sequence
 
 
 def _load_batch(
@@ -79,7 +88,7 @@ def _load_batch(
 ) -> None:
     """Load newly arrived manifests together with the runs still waiting for
     records; record every outcome and keep runs with unlanded keys waiting."""
-    sequence = _next_sequence(spark, results_dir)
+    sequence = _claim_sequence(spark, results_dir)
     waiting_dir = f"{results_dir.rstrip('/')}_waiting"
     waiting_all = spark.read.schema(WAITING_SCHEMA).parquet(waiting_dir)
     newest = waiting_all.agg(F.max("sequence").alias("sequence"))
