@@ -3,6 +3,7 @@ built-ins, so they stay inside whole-stage code generation."""
 
 from tarmac.functions.encoding import (
     clamped_epoch_ms,
+    lake_date,
     lake_date_text,
     one_line_base64,
     raw_key,
@@ -16,6 +17,7 @@ __all__ = [
     "clamped_epoch_ms",
     "clean_text",
     "iso_utc_text",
+    "lake_date",
     "lake_date_text",
     "one_line_base64",
     "parse_instant",

@@ -17,9 +17,13 @@ def parse_instant(text: Column) -> Column:
     return F.when(whole_match(text, ZONED_ISO_PATTERN), text.try_cast("timestamp"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_date(instant: Column) -> Column:
-    """Calendar date of an instant in UTC."""
-    return F.to_date(instant)
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(instant) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def iso_utc_text(instant: Column) -> Column:

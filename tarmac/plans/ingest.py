@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import (
     clamped_epoch_ms,
+    lake_date,
     one_line_base64,
     raw_key,
     utf8_text,
@@ -57,7 +58,7 @@ def envelope_messages(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         epoch_ms.alias("kafka_timestamp_ms"),
-        F.to_date(F.timestamp_millis(epoch_ms)).alias("lake_date"),
+        lake_date(epoch_ms).alias("lake_date"),
     )
 
 

@@ -77,3 +77,21 @@ def test_instants(spark):
         None,
         "2026-09-12T11:40:00.000Z",
     ]
+
+
+def test_utc_dates_ignore_the_session_zone(spark):
+    from tarmac.functions import lake_date, utc_date
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = set()
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            frame = spark.createDataFrame(
+                [(datetime(2026, 3, 14, 23, 30, tzinfo=timezone.utc), 1773531000000)], "t timestamp, ms long"
+            )
+            row = frame.select(utc_date(F.col("t")).alias("a"), lake_date(F.col("ms")).alias("b")).first()
+            out.add((str(row["a"]), str(row["b"])))
+        assert out == {("2026-03-14", "2026-03-14")}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
