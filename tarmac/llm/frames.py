@@ -36,3 +36,17 @@ def saved(frame: DataFrame) -> DataFrame:
 def remainder_of_id(column: str, divisor: int):
     """crc32 of an id's text modulo a number; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def sampled(frame: DataFrame, label: str, id_column: str, most: int) -> DataFrame:
+    """About ``most`` rows of each label, or all if it has fewer.
+
+    Ids decide by their hash, so the same rows are taken each time, and no row
+    moves for it. The labels must be few.
+    """
+    frame = frame.where(F.col(label).isNotNull())
+    counts = frame.groupBy(label).count().collect()
+    share = F.lit(0.0)
+    for value, count in counts:
+        share = F.when(F.col(label) == value, min(1.0, most / count)).otherwise(share)
+    return frame.where(F.pmod(F.xxhash64(F.col(id_column)), F.lit(1_000_000)) < share * 1_000_000)
