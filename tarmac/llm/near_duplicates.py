@@ -21,12 +21,10 @@ from tarmac.llm.corpus import ASKED, Questions, answered, bucket_count, chunked,
 from tarmac.llm.frames import saved, table
 from tarmac.llm.words import SPACED_FOLDED, find_words, mixed, run_hashes
 
-COUNTERS, SEGMENTS = 1 << 20, 1 << 10  # of n-grams by hash, for telling common ones from rare ones
 GROUPS = 32  # dimensions of a count vector
 LEAF = 64  # sets in a leaf of the tree
 BLOCK = 4000  # sets in a part of a block
-ASK = np.dtype([("key", "<u4"), ("set", "<u4")])
-ANSWER = np.dtype([("block", "<u4"), ("parts", "<u4")])
+NONE = np.empty(0, np.uint64)
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -80,6 +78,21 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return links
 
 
+def _first_of_each(values: np.ndarray) -> tuple[np.ndarray, int, int]:
+    out = np.zeros(len(values), bool)
+    out[np.unique(values, return_index=True)[1]] = True
+    return out, 0, 0
+
+
+def _documents_with(values: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """How many sets have each n-gram: up to 9 the number, then its size by powers of 1.1."""
+    ordered = np.sort(values)
+    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(values) else np.empty(0, int)
+    sizes = np.diff(np.append(first, len(values)))
+    levels = np.where(sizes < 10, sizes, np.minimum(255, 10 + np.log(np.maximum(sizes, 10) / 10) / np.log(1.1))).astype(np.uint8)
+    return levels[np.searchsorted(ordered[first], values)], 0, 0
+
+
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents that are linked by similar texts.
 
@@ -90,88 +103,67 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, doc_id:
     words is one n-gram; null texts and texts without words are linked with
     nothing. Every row is a document, and rows may repeat ids and texts.
     """
-    spark = documents.sparkSession
     chunks = chunked(documents.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")))
     buckets = bucket_count(chunks)
-    key_type = documents.schema[doc_id].dataType.simpleString()
 
-    names = ["id", "n_shingles", "node", "segment", "counts"]
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document, and at the end the task's n-gram counts in segments."""
-        counts, id_type = np.zeros(COUNTERS, np.int64), None
-        for batch in batches:
-            for rows in batch.column("rows"):
-                documents = opened(rows.as_py())
-                sets = shingle_sets(documents.column("text"), n)
-                nodes = [fingerprint(s) for s in sets]
-                different = np.concatenate([*dict(zip(nodes, sets)).values()])
-                counts += np.bincount((different % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-                id_type, none = documents.schema.field("id").type, [pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
-                columns = [documents.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), *none]
-                yield pa.RecordBatch.from_arrays(columns, names)
-        if id_type is not None:
-            parts = [part.tobytes() for part in counts.astype("<u4").reshape(SEGMENTS, -1)]
-            none = [pa.nulls(SEGMENTS, id_type), pa.nulls(SEGMENTS, pa.int64()), pa.nulls(SEGMENTS, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*none, pa.array(range(SEGMENTS), pa.int32()), pa.array(parts, pa.binary())], names)
-
-    described = saved(chunks.mapInArrow(describe, f"id {key_type}, n_shingles long, node long, segment int, counts binary"))
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "<u4").astype(np.int64) for x in rows["counts"])
-        return pa.table({"segment": rows["segment"][:1], "level": pa.array([np.frexp(total)[1].astype(np.uint8).tobytes()], pa.binary())})
-
-    levels = np.zeros((SEGMENTS, COUNTERS // SEGMENTS), np.uint8)
-    for row in described.where("segment IS NOT NULL").select("segment", "counts").groupBy("segment").applyInArrow(add, "segment int, level binary").collect():
-        levels[row.segment] = np.frombuffer(row.level, np.uint8)
-    common = spark.sparkContext.broadcast(levels.ravel())
-
-    def rarest(documents: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The chunk's different sets, and for each its rarest n-grams, of which similar sets share one."""
-        sets = [*{fingerprint(s): s for s in shingle_sets(documents.column("text"), n) if len(s)}.values()]
-        chosen = []
-        for s in sets:
-            order = np.lexsort((s, common.value[(s % np.uint64(COUNTERS)).astype(np.int64)]))
-            chosen.append(s[order[: len(s) - -(-percent * len(s) // 100) + 1]])
-        hashes = np.concatenate(chosen) if sets else np.empty(0, np.uint64)
-        return sets, hashes, np.repeat(np.arange(len(sets)), [len(x) for x in chosen])
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, rows in zip(batch.column("chunk").to_pylist(), batch.column("rows")):
-                sets, hashes, owner = rarest(opened(rows.as_py()))
-                values = np.empty(len(hashes), ASK)
-                values["key"] = hashes
-                values["set"] = np.array([fingerprint(s) & 0xFFFFFFFF for s in sets], np.uint32)[owner] if sets else 0
-                yield Questions(hashes, buckets).rows(chunk, values)
-
-    def meet(values: np.ndarray) -> tuple[np.ndarray, int, int]:
-        """The block of each n-gram, named by the smallest set that has it; none if it is the only one."""
-        pairs = np.unique((values["key"].astype(np.uint64) << np.uint64(32)) | values["set"])
-        keys = (pairs >> np.uint64(32)).astype(np.uint32)
-        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, int)
-        sizes = np.diff(np.append(first, len(keys)))
-        at = np.searchsorted(keys[first], values["key"])
-        out = np.zeros(len(values), ANSWER)
-        out["block"] = pairs[first].astype(np.uint32)[at]
-        out["parts"] = np.where(sizes > 1, -(-sizes // BLOCK), 0)[at]
-        return out, 0, 0
-
-    blocks = answered(chunks.mapInArrow(ask, ASKED), ASK, meet)
-
-    def send(chunk: int, batch: pa.RecordBatch, answers: pa.Table) -> pa.Table:
-        """Each set to its blocks; of a block in parts, to all pairs of parts with its own."""
-        sets, hashes, owner = rarest(batch)
-        own = Questions(hashes, buckets).answers(answers, ANSWER)
-        out = []
-        for i, block, parts in {*zip(owner.tolist(), own["block"].tolist(), own["parts"].tolist())}:
-            if parts:
-                node, data = fingerprint(sets[i]), sets[i].tobytes()
-                part = (node >> 32) % parts
-                out += [(block, parts, min(part, k), max(part, k), node, data) for k in range(parts)]
-        columns = [*zip(*out)] or [()] * 6
-        types = [pa.int64(), *[pa.int32()] * 3, pa.int64(), pa.binary()]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["block", "parts", "low", "high", "node", "shingles"])
+    def different(documents: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, dict[int, np.ndarray]]:
+        """Every document's set and its number, and the sets that differ within the chunk."""
+        sets = shingle_sets(documents.column("text"), n)
+        nodes = np.array([fingerprint(s) for s in sets], np.int64)
+        return sets, nodes, {node: s for node, s in zip(nodes.tolist(), sets) if len(s)}
+
+    def asking(of_sets: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk, rows in zip(batch.column("chunk").to_pylist(), batch.column("rows")):
+                    own = different(opened(rows.as_py()))[2]
+                    values = np.array([*own], np.int64).view(np.uint64) if of_sets else np.concatenate([NONE, *own.values()])
+                    yield Questions(values, buckets).rows(chunk, values if of_sets else values.astype("<u4"))
+
+        return run
+
+    copies = answered(chunks.mapInArrow(asking(True), ASKED), np.dtype("<u8"), _first_of_each)
+    counts = answered(chunks.mapInArrow(asking(False), ASKED), np.dtype("<u4"), _documents_with)
+    answers = copies.withColumn("of_sets", F.lit(True)).unionByName(counts.withColumn("of_sets", F.lit(False)))
+
+    def describe(chunk: int, batch: pa.RecordBatch, answers: pa.Table) -> pa.Table:
+        """A row for each document; the first copy of a set that may have partners comes
+        with its n-grams and the rarest of them, of which similar sets share one."""
+        sets, nodes, own = different(batch)
+        of_sets = answers["of_sets"].to_numpy()
+        names, hashes = np.array([*own], np.int64).view(np.uint64), np.concatenate([NONE, *own.values()])
+        first = Questions(names, buckets).answers(answers.filter(pa.array(of_sets)), bool)
+        count = Questions(hashes, buckets).answers(answers.filter(pa.array(~of_sets)), np.uint8)
+        shingles, rare, at = [None] * len(sets), [None] * len(sets), 0
+        places = {node: i for i, node in enumerate(nodes.tolist())}
+        for (node, s), is_first in zip(own.items(), first):
+            times, at = count[at : at + len(s)], at + len(s)
+            chosen = np.lexsort((s, times))[: len(s) - -(-percent * len(s) // 100) + 1]
+            chosen = chosen[times[chosen] > 1]
+            if is_first and len(chosen):
+                shingles[places[node]], rare[places[node]] = s.tobytes(), s[chosen].view(np.int64)
+        columns = pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes), pa.array(shingles, pa.binary()), pa.array(rare, pa.list_(pa.int64()))
+        return pa.table([batch.column("id"), *columns], ["id", "n_shingles", "node", "shingles", "rare"])
+
+    key_type = documents.schema[doc_id].dataType.simpleString()
+    described = saved(
+        with_answers(chunks, answers, describe, f"id {key_type}, n_shingles long, node long, shingles binary, rare array<long>")
+    )
+    candidates = described.where("shingles IS NOT NULL")
+    # A block for each rare n-gram, named by the smallest set in it; most blocks of alike sets have the same name.
+    rare = candidates.select("node", F.explode("rare").alias("shingle"))
+    groups = rare.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("size")).where("size > 1")
+    parts = F.ceil(F.col("size") / F.lit(BLOCK)).cast("int")
+    members = rare.join(groups, "shingle").groupBy("node", "block").agg(F.max(parts).alias("own_parts"))
+    # All sets of a block use its largest number of parts; each goes to all pairs of parts with its own.
+    parts = members.groupBy("block").agg(F.max("own_parts").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    sent = (
+        members.join(parts, "block")
+        .select("node", "block", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .select("node", "block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .join(candidates.select("node", "shingles"), "node")
+    )
 
     def link(rows: pa.Table) -> pa.Table:
         sets = {k: np.frombuffer(s.as_py(), np.uint64) for k, s in zip(rows["node"].to_pylist(), rows["shingles"])}
@@ -179,9 +171,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, doc_id:
         links = similar_pairs([*sets.values()], percent) if len(sets) > 1 else []
         return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()), "b": pa.array([nodes[k] for _, k in links], pa.int64())})
 
-    sent = with_answers(chunks, blocks, send, "block long, parts int, low int, high int, node long, shingles binary")
-    roots = component_roots(sent.groupBy("block", "parts", "low", "high").applyInArrow(link, "a long, b long"))
-    nodes = described.where("segment IS NULL").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = component_roots(sent.groupBy("block", "low", "high").applyInArrow(link, "a long, b long"))
+    nodes = described.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = nodes.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("component_id"))
     # Texts without words have no component to look up.
     return (
