@@ -6,12 +6,13 @@ succeeds or fails on its own. The outcome of a run:
 
 * ``refused`` when its manifest is invalid (no ledger rows are written);
 * ``failed`` when listed records have not landed, when it claims a flight
-  or booking another run owns, or when any of its rows breaks a column
-  constraint;
+  or booking another run owns (a refused run may own them too), when any of
+  its rows breaks a column constraint, when two of them share a key or when
+  one lacks its parent;
 * ``completed`` otherwise, with its raw, valid, duplicate and rejected counts.
 
-Before anything is published, the staged rows are also audited for repeated
-keys and missing parents; the findings are recorded in the store.
+The findings on keys and parents are recorded in the store before anything is
+published. When the load itself breaks off, its runs are logged as failed.
 
 A completed run's rows are merged with what the store already publishes for
 it (by the merge rules), written under the load's attempt ID, and published
@@ -45,6 +46,7 @@ RESULT_COLUMNS = [
     "rejected_count",
     "error",
 ]
+MAX_ERROR_LENGTH = 1000
 
 
 @dataclass
@@ -98,6 +100,7 @@ def decide(
     staged: Staged,
     flight_claims: DataFrame,
     booking_claims: DataFrame,
+    findings: DataFrame,
 ) -> DataFrame:
     """Outcome of every run of ``manifests``: run_id, status, counts, error."""
     refused = check_manifest(manifests).groupBy("run_id").agg(
@@ -142,6 +145,7 @@ def decide(
         staged.flights, staged.delays, staged.passengers, staged.rejected, empty_runs
     ).select("run_id", F.lit(True).alias("_breaks"))
     breaking = breaking.join(this_load, "run_id", "left_semi")
+    unsound = findings.groupBy("run_id").agg(F.count(F.lit(1)).alias("_findings"))
     accounting = outcomes.run_accounting(manifests, norm.decisions)
     joined = (
         manifests.select("run_id", "producer_count")
@@ -149,6 +153,7 @@ def decide(
         .join(missing, "run_id", "left")
         .join(colliding, "run_id", "left")
         .join(breaking, "run_id", "left")
+        .join(unsound, "run_id", "left")
         .join(accounting.drop("producer_count", "balanced"), "run_id", "left")
     )
     status = (
@@ -156,7 +161,8 @@ def decide(
         .when(
             F.col("_missing").isNotNull()
             | F.col("_collisions").isNotNull()
-            | F.col("_breaks").isNotNull(),
+            | F.col("_breaks").isNotNull()
+            | F.col("_findings").isNotNull(),
             F.lit("failed"),
         )
         .otherwise(F.lit("completed"))
@@ -172,6 +178,7 @@ def decide(
             F.format_string("%d flights or bookings are owned by another run", F.col("_collisions")),
         ),
         F.when(F.col("_breaks").isNotNull(), F.lit("rows break column constraints")),
+        F.when(F.col("_findings").isNotNull(), F.lit("rows share a key or lack their parent")),
     )
     completed = status == F.lit("completed")
     return joined.select(
@@ -179,24 +186,21 @@ def decide(
         status.alias("status"),
         "producer_count",
         *[F.when(completed, F.col(c)).alias(c) for c in ("raw_count", "valid_count", "duplicate_count", "rejected_count")],
-        F.when(status == F.lit("failed"), error)
-        .when(status == F.lit("refused"), F.concat(F.lit("invalid manifest: "), F.col("_violations")))
-        .alias("error"),
+        F.when(status == F.lit("failed"), error).alias("error"),
         F.coalesce(F.col("_missing"), F.lit(0).cast("long")).alias("missing_records"),
     )
 
 
 def audit_staged(staged: Staged, manifests: DataFrame) -> DataFrame:
     """Key and reference findings in a load's staged rows, per run:
-    ``duplicate_key`` when a row holds a key value another staged row holds
-    too, ``orphan`` when a child row's parent is missing. The findings are
-    recorded with the load; failing a run is left to the status rules."""
+    ``duplicate_key`` when two rows of the run share a key value, ``orphan``
+    when a child row's parent is missing."""
     spark = staged.flights.sparkSession
     no_report = spark.createDataFrame(
         [], "report_id long, validation_id string, run_id string, test_name string"
     )
     no_runs = spark.createDataFrame([], "run_id string")
-    duplicates = quality.runs_holding_duplicate_keys(
+    duplicates = quality.runs_repeating_keys(
         staged.flights, staged.delays, staged.passengers, staged.rejected, no_report, no_runs
     ).select("run_id", F.lit("duplicate_key").alias("finding"), F.lit("").alias("detail"))
     lonely = quality.foreign_key_orphans(
@@ -249,18 +253,43 @@ def load_runs(
     valid_manifests = chosen.join(check_manifest(chosen).select("run_id"), "run_id", "left_anti")
     store.append_ledger(_ledger_rows(valid_manifests, attempt_id, "pending", clock))
 
+    try:
+        outcome = _publish(store, chosen, claimants, all_manifests, lake, clock, attempt_id)
+    except Exception as problem:
+        broken = valid_manifests.withColumn("error", F.lit(str(problem)[:MAX_ERROR_LENGTH]))
+        store.append_ledger(_ledger_rows(broken, attempt_id, "failed", clock))
+        raise
+    if with_missing:
+        return outcome.select(*RESULT_COLUMNS, "missing_records")
+    return outcome.select(*RESULT_COLUMNS)
+
+
+def _publish(
+    store: Store,
+    chosen: DataFrame,
+    claimants: DataFrame | None,
+    all_manifests: DataFrame,
+    lake: DataFrame,
+    clock: datetime,
+    attempt_id: str,
+) -> DataFrame:
+    """Decide the chosen runs, publish the completed ones and log the outcomes."""
     committed = store.committed()
     published = {
         name: store.read(name, committed)
         for name in ("flights", "delays", "passengers", "rejected_events")
     }
-    staged_manifests = valid_manifests
+    staged_manifests = chosen
     if claimants is not None:
-        extra = claimants.join(valid_manifests.select("run_id"), "run_id", "left_anti")
-        staged_manifests = valid_manifests.unionByName(
-            extra.join(check_manifest(extra).select("run_id"), "run_id", "left_anti")
+        staged_manifests = chosen.unionByName(
+            claimants.join(chosen.select("run_id"), "run_id", "left_anti")
         )
     norm, staged = stage_runs(staged_manifests, lake, clock)
+    findings = work_table(
+        audit_staged(staged, all_manifests).join(chosen.select("run_id"), "run_id", "left_semi"),
+        "load-findings",
+    )
+    store.write_audit(findings, attempt_id)
     outcome = work_table(
         decide(
             chosen,
@@ -270,10 +299,11 @@ def load_runs(
             staged,
             store.claims("flight_claims"),
             store.claims("booking_claims"),
+            findings,
         ),
         "load-outcome",
     )
-    created = staged_manifests.select("run_id", "created_at")
+    created = staged_manifests.groupBy("run_id").agg(F.min("created_at").alias("created_at"))
     store.append_claims(
         "flight_claims",
         staged.flights.select(F.col("source_run_id").alias("run_id"), "flight_id").join(
@@ -285,10 +315,6 @@ def load_runs(
         staged.passengers.select("run_id", "pax_id", "flight_id").join(created, "run_id"),
     )
     done_runs = outcome.filter(F.col("status") == F.lit("completed")).select("run_id")
-    store.write_audit(
-        audit_staged(staged, all_manifests).join(chosen.select("run_id"), "run_id", "left_semi"),
-        attempt_id,
-    )
 
     def ours(frame: DataFrame, run_column: str) -> DataFrame:
         return frame.join(done_runs.withColumnRenamed("run_id", run_column), run_column, "left_semi")
@@ -319,9 +345,7 @@ def load_runs(
             )
         )
     )
-    if with_missing:
-        return outcome.select(*RESULT_COLUMNS, "missing_records")
-    return outcome.select(*RESULT_COLUMNS)
+    return outcome
 
 
 def published_snapshot(store: Store) -> dict[str, DataFrame]:

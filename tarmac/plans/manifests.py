@@ -36,21 +36,24 @@ def listed_keys(manifests: DataFrame) -> DataFrame:
 
 
 def key_date(raw_key_column: Column) -> Column:
-    """The lake date named inside a record address (``raw/date=D/...``)."""
-    return F.to_date(F.regexp_extract(raw_key_column, "^raw/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))
+    """The lake date named inside a record address (``raw/date=D/...``), null if none is."""
+    return F.regexp_extract(
+        raw_key_column, "^raw/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1
+    ).try_cast("date")
 
 
 def listed_dates_only(lake: DataFrame, manifests: DataFrame) -> DataFrame:
     """The lake restricted to the dates the manifests' keys name.
 
     A record's ``lake_date`` is the date inside its address, so no listed
-    record is lost. The date list is tiny (one row per day), so on a lake
-    partitioned by ``lake_date`` Spark prunes every other day's folder at run
-    time instead of scanning the whole lake.
+    record is lost. The dates are always broadcast: four-digit years have fewer
+    than four million days, whatever the manifests hold. So no payload is
+    shuffled for this, and on a lake partitioned by ``lake_date`` Spark prunes
+    every other day's folder at run time.
     """
     keys = manifests.select(F.explode("raw_keys").alias("raw_key"))
     dates = keys.select(key_date(F.col("raw_key")).alias("lake_date")).distinct()
-    return lake.join(dates, "lake_date", "left_semi")
+    return lake.join(F.broadcast(dates), "lake_date", "left_semi")
 
 
 def scan_run_records(manifests: DataFrame, lake: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from tarmac.sources.worktables import work_table
 # Parsed payload columns; the member run_id is renamed so it cannot be
 # confused with the run that listed the record.
 FIELD_COLUMNS = ["payload_run_id" if f == "run_id" else f for f in EVENT_FIELDS]
+PAYLOAD_COLUMNS = ["payload", "payload_base64"]
 TYPED_COLUMNS = ["event_at", "scheduled_at", "actual_at", "delay_value"]
 
 PARENT_MISMATCH = "missing_or_conflicting_schedule"
@@ -177,7 +178,7 @@ class Normalization:
             sha256_hex(F.col("payload")).alias("payload_sha256"),
         )
         records = checked.select(
-            *[c for c in checked.columns if c != "pax_id"],
+            *[c for c in checked.columns if c not in ("pax_id", *PAYLOAD_COLUMNS)],
             # a booking ID only means something on a check-in
             F.when(F.col("event_type") == F.lit("passenger_checkin"), F.col("pax_id")).alias(
                 "pax_id"
@@ -345,9 +346,11 @@ class Normalization:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Every record's full columns with its disposition and reject reason."""
+        """Every record's full columns with its disposition and reject reason.
+        Payloads come from the scan; the record table has none."""
         decided = self.decisions.drop("event_id")
-        return self.records.join(decided, ["run_id", "raw_key"])
+        payloads = self.scan.select("run_id", "raw_key", *PAYLOAD_COLUMNS)
+        return self.records.join(decided, ["run_id", "raw_key"]).join(payloads, ["run_id", "raw_key"])
 
     @cached_property
     def events(self) -> DataFrame:

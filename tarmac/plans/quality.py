@@ -250,6 +250,22 @@ def runs_holding_duplicate_keys(flights, delays, passengers, rejected, report, r
     return result.distinct()
 
 
+def runs_repeating_keys(flights, delays, passengers, rejected, report, runs) -> DataFrame:
+    """Run IDs with two rows of their own that share a key value."""
+    result = None
+    for _, frame, keys, run_column in _key_specs(
+        flights, delays, passengers, rejected, report, runs
+    ):
+        repeating = (
+            frame.groupBy(*dict.fromkeys([run_column, *keys]))
+            .count()
+            .filter("count >= 2")
+            .select(F.col(run_column).alias("run_id"))
+        )
+        result = repeating if result is None else result.unionByName(repeating)
+    return result.distinct()
+
+
 def foreign_key_orphans(flights, delays, passengers, rejected, report, manifests, runs):
     """Orphan child rows with the run each belongs to (column ``owner_run``)."""
     return (

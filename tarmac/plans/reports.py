@@ -133,22 +133,32 @@ def browse_raw_events(lake: DataFrame) -> DataFrame:
     """Landed payloads that are strict JSON objects, one row per address.
 
     Strict means double quotes only and nothing but white space after the
-    object. The payload is parsed as the only element of a JSON array, so
-    any trailing text breaks the parse. Members are returned untrimmed; a
-    repeated member keeps its last value.
+    object. The payload is parsed as the first of two elements of a JSON array;
+    the second holds the payload's hash. Text behind the object breaks the
+    parse or keeps that hash from being the second element. Members are
+    returned untrimmed; a repeated member keeps its last value.
     """
-    element = T.StructType([T.StructField(f, T.StringType()) for f in BROWSE_FIELDS])
+    fields = [*BROWSE_FIELDS, "_closing"]
+    element = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    closing = F.xxhash64("payload").cast("string")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     landed = first_landings(lake.select("raw_key", "ingested_at", "payload"))
     wrapped = F.from_json(
-        F.concat(F.lit("["), F.col("payload"), F.lit("]")), T.ArrayType(element), strict
+        F.concat(F.lit("["), F.col("payload"), F.lit(', {"_closing": "'), closing, F.lit('"}]')),
+        T.ArrayType(element),
+        strict,
     )
     parsed = landed.select(
-        "raw_key", "payload", F.size(wrapped).alias("_n"), F.get(wrapped, 0).alias("_doc")
+        "raw_key",
+        "payload",
+        (F.size(wrapped) == 2).alias("_alone"),
+        (F.get(wrapped, 1)["_closing"] == closing).alias("_closed"),
+        F.get(wrapped, 0).alias("_doc"),
     )
     is_object = (
         F.col("payload").rlike("^[ \\t\\n\\r]*\\{")
-        & (F.col("_n") == F.lit(1))
+        & F.col("_alone")
+        & F.col("_closed")
         & F.col("_doc").isNotNull()
     )
     return parsed.filter(F.coalesce(is_object, F.lit(False))).select(

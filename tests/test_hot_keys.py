@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import state
 from tarmac.plans.normalize import Normalization
-from tests.feeds import RUN, SCAN_SCHEMA, flight_events, scan_rows
+from tests.feeds import LIMA, OSLO, RUN, SCAN_SCHEMA, only, scan_rows, trip_events
 from tests.test_classification_bruteforce import brute_force
 
 
 def hot_feed():
-    events = flight_events()
-    hot = next(e for e in events if e["flight_number"] == "AO100" and e["event_type"] == "passenger_checkin")
+    events = trip_events()
+    hot = only(trip_events(OSLO), "passenger_checkin")
     rows = [json.dumps(e) for e in events]
     for i in range(2500):
         rows.append(json.dumps(dict(hot, event_id=f"hot-{i}", pax_id=f"{hot['flight_id']}-H{i:05d}")))
     for i in range(600):
         rows.append(json.dumps(dict(hot, event_id=f"nullflight-{i}", flight_id=None)))
-    other = next(e for e in events if e["flight_number"] == "AO101" and e["event_type"] == "passenger_checkin")
+    other = only(trip_events(LIMA), "passenger_checkin")
     for i in range(300):
         source = hot if i % 2 else other
         rows.append(json.dumps(dict(source, event_id=f"shared-{i}", pax_id="shared-booking")))
@@ -42,5 +42,5 @@ def test_hot_groups_match_brute_force(spark):
     assert got == expected
     board = state.passenger_checkins(norm.events).groupBy("flight_id").count()
     counts = {r["flight_id"]: r["count"] for r in board.collect()}
-    assert counts[f"AO100-2026-09-12-{RUN}"] == 2503
+    assert counts[OSLO.flight_id(RUN)] == 2502
     assert norm.booking_conflicts.filter(F.col("pax_id") == "shared-booking").count() == 1

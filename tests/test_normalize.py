@@ -3,8 +3,8 @@ import json
 from pyspark.sql import functions as F
 
 from tarmac.plans import outcomes, state
-from tarmac.plans.normalize import Normalization
-from tests.feeds import RUN, SCAN_SCHEMA, flight_events, payload, scan_rows
+from tarmac.plans.normalize import BOOKING_CONFLICT, PARENT_MISMATCH, Normalization
+from tests.feeds import CAIRO, LIMA, OSLO, RUN, SCAN_SCHEMA, only, payload, scan_rows, trip_events
 
 ALL_ROW_CODES = [
     "malformed_json",
@@ -36,79 +36,52 @@ def counts(norm):
     return {r["disposition"]: r["count"] for r in rows}
 
 
-def default_run_payloads():
-    events = flight_events()
-    delays = [e for e in events if e["event_type"] == "flight_delay"]
-    return [payload(e) for e in events + delays]
-
-
-def test_default_run_counts(spark):
-    norm = normalize(spark, default_run_payloads())
-    assert counts(norm) == {"valid": 28, "duplicate": 4}
-    flights = state.flight_state(norm.events).collect()
-    assert len(flights) == 4
-    assert {f["status"] for f in flights} == {"departed"}
-    assert {f["gate"] for f in flights} == {"B10", "B11", "B12", "B13"}
-    assert state.delay_observations(norm.events).count() == 4
-    assert state.passenger_checkins(norm.events).count() == 12
-
-
-def dirty_batch_payloads():
-    events = [e for e in flight_events() if e["flight_number"] in ("AO100", "AO101")]
-    for e in events:
-        if e["event_type"] == "flight_delay":
-            e["delay_min"] = str(e["delay_min"])
-            e["reason"] = None
-    first_delay = next(e for e in events if e["event_type"] == "flight_delay")
-    exact_copy = dict(first_delay)
-    new_id_copy = dict(first_delay, event_id="copy-with-new-id")
-    extra = []
-    for i, change in enumerate(
-        [
-            {"delay_min": "-5"},
-            {"delay_min": "2.5"},
-            {"origin": None},
-            {"timestamp": "not-a-date"},
-            {"timestamp": "2026-09-12T10:00:00"},
-            {"flight_id": "missing-parent"},
-        ]
-    ):
-        extra.append(payload(dict(first_delay, event_id=f"extra-{i}", **change)))
-    checkin = next(e for e in events if e["event_type"] == "passenger_checkin")
-    extra.append(payload(dict(checkin, event_id="extra-pax", pax_id=None)))
-    extra.append('{"broken":')
-    rows = [payload(e) for e in events] + [payload(exact_copy), payload(new_id_copy)] + extra
-    return list(reversed(rows))
-
-
-def test_dirty_batch(spark):
-    norm = normalize(spark, dirty_batch_payloads())
-    assert counts(norm) == {"valid": 14, "duplicate": 2, "rejected": 8}
-    reasons = {
-        r["reason"]
-        for r in outcomes.rejected_events(norm.classified).select("reason").collect()
-    }
-    assert "invalid_delay_min" in reasons
-    assert "invalid_route" in reasons
-    assert "invalid_timestamp" in reasons
-    assert "missing_or_conflicting_schedule" in reasons
-    assert "invalid_pax_id" in reasons
-    assert ";".join(ALL_ROW_CODES) in reasons
-    flights = state.flight_state(norm.events).collect()
-    assert sorted((f["status"], f["gate"]) for f in flights) == [
-        ("departed", "B10"),
-        ("departed", "B11"),
-    ]
+def test_trips_end_in_their_latest_state(spark):
+    norm = normalize(spark, [payload(e) for e in trip_events()])
+    assert counts(norm) == {"valid": 12}
+    flights = {f["flight_number"]: (f["status"], f["gate"]) for f in state.flight_state(norm.events).collect()}
+    assert flights == {"QX7": ("departed", "22"), "HK220": ("delayed", None), "ZU31": ("scheduled", "C9")}
     delays = state.delay_observations(norm.events).collect()
-    assert sorted((d["delay_min"], d["reason"]) for d in delays) == [
-        (10, "unspecified"),
-        (15, "unspecified"),
-    ]
-    assert state.passenger_checkins(norm.events).count() == 6
+    assert sorted((d["delay_min"], d["reason"]) for d in delays) == [(35, "unspecified"), (80, "unspecified")]
+    assert state.passenger_checkins(norm.events).count() == 3
+
+
+def faulty_feed():
+    """Sent payloads, each with the disposition and reject reason it must get.
+
+    The faults are planted for the test, one stage of classification after another.
+    """
+    oslo, lima = trip_events(OSLO), trip_events(LIMA)
+    departure, checkin, gate = only(oslo, "flight_departed"), only(oslo, "passenger_checkin"), only(oslo, "gate_change")
+    feed = [(payload(e), "valid", None) for e in oslo + lima]
+    # row rules: alone, and two at once in the order of the rules
+    feed.append((payload(gate | {"event_id": "g1", "gate": "  "}), "rejected", "missing_gate"))
+    late = {"event_id": "d1", "actual_dep": "2026-11-03T06:32:00Z"}
+    feed.append((payload(departure | late), "rejected", "invalid_actual_dep"))
+    feed.append((payload(gate | {"event_id": "g2", "gate": None, "dest": "Oslo"}), "rejected", "invalid_route;missing_gate"))
+    # a flight nobody scheduled, and one event that names another departure time
+    feed.append((payload(gate | {"event_id": "g3", "flight_id": "ghost"}), "rejected", PARENT_MISMATCH))
+    moved = {"event_id": "g4", "scheduled_dep": "2026-11-03T07:25:00Z"}
+    feed.append((payload(gate | moved), "rejected", PARENT_MISMATCH))
+    # one booking on two flights takes both check-ins down
+    for number, event in enumerate((checkin, only(lima, "passenger_checkin"))):
+        feed.append((payload(event | {"event_id": f"b{number}", "pax_id": "twice"}), "rejected", BOOKING_CONFLICT))
+    # the same fact under a later event ID
+    feed.append((payload(gate | {"event_id": "resent"}), "duplicate", None))
+    return feed
+
+
+def test_faulty_feed(spark):
+    feed = faulty_feed()
+    norm = normalize(spark, [text for text, _, _ in feed])
+    decided = sorted(norm.decisions.collect(), key=lambda r: r["raw_key"])
+    found = [(text, r["disposition"], r["reject_reason"]) for (text, _, _), r in zip(feed, decided)]
+    assert found == feed
+    assert outcomes.rejected_events(norm.classified).count() == 7
 
 
 def test_order_and_partitioning_do_not_matter(spark):
-    rows = dirty_batch_payloads()
+    rows = [text for text, _, _ in faulty_feed()]
     a = normalize(spark, rows).decisions.collect()
     b = normalize(spark, list(reversed(rows)), partitions=5).decisions.collect()
     # raw keys follow list position, so compare dispositions by payload instead
@@ -132,33 +105,27 @@ def test_empty_input(spark):
 
 
 def test_contested_booking_rejects_every_checkin(spark):
-    events = [e for e in flight_events() if e["flight_number"] in ("AO100", "AO101")]
-    kept = [e for e in events if e["event_type"] == "flight_scheduled"]
-    checkins = [
-        e for e in events if e["event_type"] == "passenger_checkin" and e["pax_id"].endswith("P001")
-    ]
-    for c in checkins:
-        c["pax_id"] = "shared-booking"
-    norm = normalize(spark, [payload(e) for e in kept + checkins])
+    events = trip_events(OSLO, LIMA)
+    rows = [e for e in events if e["event_type"] == "flight_scheduled"]
+    rows += [e | {"pax_id": "shared"} for e in events if e["event_type"] == "passenger_checkin"]
+    norm = normalize(spark, [payload(e) for e in rows])
     conflicts = norm.booking_conflicts.collect()
-    assert [(c["pax_id"], c["flights"], c["checkins"]) for c in conflicts] == [
-        ("shared-booking", 2, 2)
-    ]
+    assert [(c["pax_id"], c["flights"], c["checkins"]) for c in conflicts] == [("shared", 2, 3)]
     assert state.passenger_checkins(norm.events).count() == 0
     rejected = outcomes.rejected_events(norm.classified).collect()
-    assert sorted(r["reason"] for r in rejected) == ["booking_assigned_to_multiple_flights"] * 2
+    assert [r["reason"] for r in rejected] == [BOOKING_CONFLICT] * 3
 
 
 BAD_ROWS = [
     ("flight_delay", {"schema_version": 2}, "unsupported_schema"),
     ("flight_delay", {"schema_version": "1.0"}, "unsupported_schema"),
-    ("flight_delay", {"run_id": "f0000000-0000-4000-8000-000000000999"}, "run_id_mismatch"),
+    ("flight_delay", {"run_id": "another run"}, "run_id_mismatch"),
     ("flight_delay", {"flight_id": "F" * 129}, "invalid_flight_id"),
     ("flight_delay", {"flight_number": None}, "invalid_flight_number"),
     ("flight_delay", {"event_type": "FLIGHT_DELAY"}, "unknown_event_type"),
-    ("flight_delay", {"dest": "JFK"}, "invalid_route"),
-    ("flight_delay", {"origin": "jfk"}, "invalid_route"),
-    ("flight_delay", {"origin": "JFK\n"}, "invalid_route"),
+    ("flight_delay", {"dest": "BOG"}, "invalid_route"),
+    ("flight_delay", {"origin": "bog"}, "invalid_route"),
+    ("flight_delay", {"origin": "BOG\n"}, "invalid_route"),
     ("flight_delay", {"timestamp": "2026-09-12T10:00:00+0530"}, "invalid_timestamp"),
     ("flight_delay", {"timestamp": "10:00:00Z"}, "invalid_timestamp"),
     ("flight_delay", {"scheduled_dep": "soon"}, "invalid_scheduled_dep"),
@@ -171,20 +138,18 @@ BAD_ROWS = [
 
 
 def test_each_row_rule(spark):
-    events = [e for e in flight_events() if e["flight_number"] == "AO100"]
+    events = trip_events()
+    bases = {"flight_delay": only(events, "flight_delay")}
+    bases |= {kind: only(trip_events(OSLO), kind) for kind in ("flight_departed", "passenger_checkin", "gate_change")}
     rows = [payload(e) for e in events]
-    for i, (event_type, change, _) in enumerate(BAD_ROWS):
-        base = next(e for e in events if e["event_type"] == event_type)
-        rows.append(payload({**base, "event_id": f"bad-{i}", **change}))
-    blank_id = next(e for e in events if e["event_type"] == "flight_delay")
-    rows.append(payload({**blank_id, "event_id": "   "}))
+    rows += [payload(bases[kind] | {"event_id": f"bad-{i}"} | change) for i, (kind, change, _) in enumerate(BAD_ROWS)]
+    rows.append(payload(bases["flight_delay"] | {"event_id": "   "}))
     decisions = {r["event_id"]: r for r in normalize(spark, rows).decisions.collect()}
     for i, (_, _, code) in enumerate(BAD_ROWS):
         assert decisions[f"bad-{i}"]["disposition"] == "rejected"
         assert decisions[f"bad-{i}"]["reject_reason"] == code
     assert decisions[None]["reject_reason"] == "invalid_event_id"
-    valid = [d for d in decisions.values() if d["disposition"] == "valid"]
-    assert len(valid) == len(events)
+    assert sum(d["disposition"] == "valid" for d in decisions.values()) == len(events)
 
 
 def test_malformed_and_blank_payloads(spark):
@@ -209,16 +174,9 @@ def test_lenient_parse_and_typed_fields(spark):
 
 
 def test_later_reschedule_is_a_conflict(spark):
-    events = [e for e in flight_events() if e["flight_number"] == "AO100"]
-    schedule = next(e for e in events if e["event_type"] == "flight_scheduled")
-    moved = dict(
-        schedule,
-        event_id="reschedule",
-        timestamp="2026-09-12T11:00:00+00:00",
-        scheduled_dep="2026-09-12T13:00:00+00:00",
-    )
-    norm = normalize(spark, [payload(e) for e in events] + [payload(moved)])
-    conflicts = norm.schedule_conflicts.collect()
-    assert len(conflicts) == 1
-    parent = norm.schedule_parents.collect()[0]
-    assert parent["event_id"] == schedule["event_id"]
+    events = trip_events(CAIRO)
+    first = only(events, "flight_scheduled")
+    moved = {"event_id": "moved", "timestamp": "2026-11-03T20:00:00Z", "scheduled_dep": "2026-11-04T15:00:00Z"}
+    norm = normalize(spark, [payload(e) for e in [first | moved, *events]])
+    assert norm.schedule_conflicts.count() == 1
+    assert [p["event_id"] for p in norm.schedule_parents.collect()] == [first["event_id"]]

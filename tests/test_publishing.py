@@ -3,20 +3,18 @@ from datetime import datetime, timezone
 from tarmac.plans import manifests, publishing
 from tarmac.plans.normalize import Normalization
 from tarmac.schemas import BROKER_MESSAGE_SCHEMA, MANIFEST_SCHEMA
-from tests.feeds import SCAN_SCHEMA, flight_events, payload, scan_rows
+from tests.feeds import RUN, SCAN_SCHEMA, TRIPS, only, payload, scan_rows, trip_events
 
 
 def test_republish_sends_valid_records_unchanged(spark):
-    events = flight_events()
-    delays = [e for e in events if e["event_type"] == "flight_delay"]
-    rows = [payload(e) for e in events + delays] + ['{"broken":']
+    rows = [payload(e) for e in [*trip_events(), only(trip_events(), "gate_change")]] + ['{"broken":']
     scan = spark.createDataFrame(scan_rows(rows), SCAN_SCHEMA)
     messages = publishing.republish_messages(Normalization(scan, persist=False).classified).collect()
-    assert len(messages) == 28
+    assert len(messages) == 12
     by_key = {k: text for _, k, text, _ in scan_rows(rows)}
     for m in messages:
         assert bytes(m["value"]).decode() == by_key[m["raw_key"]]
-        assert bytes(m["key"]).decode().startswith("AO10")
+        assert bytes(m["key"]).decode() in {trip.flight_id(RUN) for trip in TRIPS}
 
 
 def test_build_manifests(spark):

@@ -148,3 +148,13 @@ def test_run_health_combines_the_run_views(spark, data_dir):
         assert row["balanced"] == accounting[run]["balanced"]
         assert row["load_status"] == (runs[run]["status"] if run in runs else "never loaded")
         assert row["verdict"] == (rates[run]["verdict"] if run in rates else "awaiting")
+
+
+def test_text_behind_an_object_is_not_browsed(spark):
+    from tarmac.plans.reports import browse_raw_events
+
+    fine = ['{"gate":"a","gate":"x"}', ' {"gate":"x"} \n']
+    odd = ['{"gate":"x"}]', '{"gate":"x"}] junk', '{"gate":"x"}] {}', '{"gate":"x"}, {}', '{"gate":"x"}, {}]', "[]", ""]
+    rows = [(str(i), i, text) for i, text in enumerate(fine + odd)]
+    lake = spark.createDataFrame(rows, "raw_key string, ingested_at long, payload string")
+    assert sorted((r["raw_key"], r["gate"]) for r in browse_raw_events(lake).collect()) == [("0", "x"), ("1", "x")]
