@@ -1,11 +1,11 @@
 """Score texts with a language model that mixes several predictors bit by bit.
 
-Each predictor looks at the last one to five bytes and at the bits of the
-current byte so far, and has counted in hashed slots which bit followed in the
-training texts. Their predictions are added up in the logistic domain with
-weights chosen by how much the longest context has seen, and the sum is refined
-by how often such predictions came true. A byte's cost depends only on the four
-before it, so each distinct run of five bytes in a batch is scored once.
+Each predictor sees some context and the bits of the current byte so far, and has
+counted in hashed slots which bit followed in the training texts. Four look at the
+last one to four bytes, the fifth at the word so far. Their predictions are added
+up in the logistic domain with weights chosen by how much the longest context has
+seen, and the sum is refined by how often such predictions came true. Most bytes
+stand in contexts that came before, so each process remembers their costs.
 """
 
 from __future__ import annotations
@@ -21,49 +21,121 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.corpus import ASKED, Questions, answered, bucket_count, chunked, opened, with_answers
 from tarmac.llm.frames import added, remainder_of_id, table
-from tarmac.llm.words import SPACED_FOLDED, find_words, mixed, text_buffer
+from tarmac.llm.words import SPACED_FOLDED, find_words, mixed, powers, text_buffer
 
-ORDERS = 5
-SLOTS = 1 << 19  # of each order
+SLOTS = [1 << 17, 1 << 18, 1 << 19, 1 << 21, 1 << 23]  # of each predictor
+FIRST_SLOT = np.cumsum([0, *SLOTS])
+ORDERS = len(SLOTS)
 SEGMENTS = 1 << 9
+REMEMBERED = 1 << 22  # contexts that a process remembers, to count or score them once
+BLOCK = 1 << 16  # contexts looked at together
 MIX_TEXTS = 500  # training texts, at most about, that set the mixing weights
 LEVELS = 6  # sets of weights, by what the longest context has seen
-PRIOR = 0.5  # occurrences that the next shorter context's prediction counts for
-RATE, BATCH, PASSES = 0.02, 4096, 1
+FIRST_WEIGHTS = [0.0, 0.0, 0.0, 0.1, 0.9]  # of the predictors, before they adapt
+TINY = np.float32(1e-5)
+PRIOR = np.float32(0.5)  # occurrences that the next shorter context's prediction counts for
+RATE, BATCH, PASSES = 0.02, 4096, 3
 END = np.uint64(0x5BD1E995_9E3779B1)  # stands for the end of a text among word hashes
 TOKEN = np.dtype([("word", "<u8"), ("times", "<u4")])
 SCORED = "n_tokens long, n_known long, base_score double, score double"
 
 
-def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct runs of a byte (the lowest) and the five before it,
-    zero before the text; the number of the text and how often the run occurs."""
+@dataclass
+class Contexts:
+    """What the predictors see of bytes: the byte itself (the lowest) below the four
+    before it, zero before the text, and a hash of the word so far."""
+
+    near: np.ndarray
+    word: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.near)
+
+    def __getitem__(self, which) -> Contexts:
+        return Contexts(self.near[which], self.word[which])
+
+    def keys(self) -> np.ndarray:
+        """One number, not zero, for each kind of byte and context."""
+        return mixed(self.word ^ mixed(self.near)) | np.uint64(1)
+
+    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit of the bytes: the slots of all predictors, the bits before it, the bit."""
+        byte = self.near & np.uint64(255)
+        seen = [mixed(self.near >> np.uint64(8) & np.uint64((1 << 8 * n) - 1)) for n in range(1, ORDERS)]
+        for place in range(7, -1, -1):
+            so_far = (np.uint64(256) | byte) >> np.uint64(place + 1)
+            slots = np.empty((ORDERS, len(self)), np.int64)
+            for order, context in enumerate([*seen, self.word]):
+                number = (context + so_far) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
+                slots[order] = (number & np.uint64(SLOTS[order] - 1)) + np.uint64(FIRST_SLOT[order])
+            yield slots, so_far.astype(np.int64), (byte >> np.uint64(place) & np.uint64(1)).astype(np.int64)
+
+
+def contexts(texts: pa.Array) -> tuple[Contexts, np.ndarray]:
+    """Each byte's contexts, and the number of its text."""
     data, bounds = text_buffer(texts)
-    data = SPACED_FOLDED.fold[data].astype(np.uint64)
-    keys = data.copy()
-    for k in range(1, ORDERS + 1):
-        before = np.zeros_like(data)
-        before[k:] = data[:-k]
+    folded = SPACED_FOLDED.fold[data].astype(np.uint64)
+    near = folded.copy()
+    for k in range(1, ORDERS):
+        before = np.zeros_like(folded)
+        before[k:] = folded[:-k]
         for i in range(k):
             starts = bounds[:-1] + i
             before[starts[starts < bounds[1:]]] = 0
-        keys |= before << np.uint64(8 * k)
-    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
-    packed = np.sort(keys << np.uint64(16) | text)  # Arrow batches have fewer than 2**16 rows
-    first = np.flatnonzero(np.concatenate((packed[:1] == packed[:1], packed[1:] != packed[:-1])))
-    return packed[first] >> np.uint64(16), (packed[first] & np.uint64(0xFFFF)).astype(np.int64), np.diff(np.append(first, len(packed)))
-
-
-def _bits(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each bit of the last byte: the slots of all orders, the bits before it, the bit."""
-    byte = keys & np.uint64(255)
-    for place in range(7, -1, -1):
-        so_far = (np.uint64(256) | byte) >> np.uint64(place + 1)
-        slots = np.empty((len(keys), ORDERS), np.int64)
-        for order in range(1, ORDERS + 1):
-            context = (keys >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
-            slots[:, order - 1] = mixed(context << np.uint64(8) | so_far) % np.uint64(SLOTS) + np.uint64((order - 1) * SLOTS)
-        yield slots, so_far.astype(np.int64), ((byte >> np.uint64(place)) & np.uint64(1)).astype(np.int64)
+        near |= before << np.uint64(8 * k)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:] = ~SPACED_FOLDED.inside[data]
+    opens[bounds] = True
+    start = np.maximum.accumulate(np.where(opens[:-1], np.arange(len(data)), 0))
+    place = np.arange(len(data)) - start
+    own = SPACED_FOLDED.codes[data] * powers(int(place.max(initial=0)) + 1)[place]
+    sums = np.cumsum(own) - own
+    return Contexts(near, mixed(sums - sums[start])), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def counted(found: Contexts) -> tuple[Contexts, np.ndarray]:
+    """The distinct contexts and how often they occur."""
+    _, first, which = np.unique(found.keys(), return_index=True, return_inverse=True)
+    return found[first], np.bincount(which, minlength=len(first))
+
+
+class Tally:
+    """Counts the bits that follow in contexts. Most contexts come again, so the
+    occurrences of those that found room are added up before their bits are."""
+
+    def __init__(self) -> None:
+        self.counts = np.zeros((FIRST_SLOT[-1], 2), np.uint32)
+        self.known, self.times = np.zeros(REMEMBERED, np.uint64), np.zeros(REMEMBERED, np.int64)
+        self.contexts = Contexts(np.zeros(REMEMBERED, np.uint64), np.zeros(REMEMBERED, np.uint64))
+
+    def add(self, found: Contexts) -> None:
+        keys = found.keys()
+        place = _places(keys)
+        free = np.flatnonzero(self.known[place] == 0)
+        self.known[place[free]] = keys[free]
+        free = free[self.known[place[free]] == keys[free]]
+        self.contexts.near[place[free]], self.contexts.word[place[free]] = found.near[free], found.word[free]
+        fits = self.known[place] == keys
+        np.add.at(self.times, place[fits], 1)
+        self._count(*counted(found[~fits]))
+
+    def total(self) -> np.ndarray:
+        """The counts of zeros and ones in each slot; ends the tally."""
+        used = np.flatnonzero(self.known)
+        self._count(self.contexts[used], self.times[used])
+        return self.counts
+
+    def _count(self, found: Contexts, times: np.ndarray) -> None:
+        flat = self.counts.reshape(-1)
+        for i in range(0, len(found), BLOCK):
+            some = times[i : i + BLOCK].astype(np.uint32)
+            for slots, _, bit in found[i : i + BLOCK].bits():
+                for own in slots:
+                    np.add.at(flat, 2 * own + bit, some)
+
+
+def _places(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(40) & np.uint64(REMEMBERED - 1)).astype(np.int64)
 
 
 @dataclass
@@ -71,43 +143,59 @@ class Model:
     counts: np.ndarray  # of zeros and ones in each slot
     weights: np.ndarray
     refined: np.ndarray  # zeros and ones seen by bits so far and predicted probability
-
-    def inputs(self, slots: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The orders' predictions in the logistic domain, and the set of weights to use."""
-        total = seen.sum(axis=2)
-        chance, stretched = np.full(len(slots), 0.5), np.empty(slots.shape)
+    known: np.ndarray | None = None  # contexts with remembered costs
+    cost: np.ndarray | None = None
+
+    def seen(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Zeros and ones that followed, by predictor."""
+        return self.counts[:, 0][slots], self.counts[:, 1][slots]
+
+    def mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The predictions in the logistic domain, the set of weights used, the mixed probability."""
+        total = zeros + ones
+        level = np.minimum(LEVELS - 1, np.log2(1 + total[-1]).astype(np.int64) // 2)
+        chance, inputs, mixed_input = np.float32(0.5), np.empty_like(total), np.zeros_like(total[0])
         for order in range(ORDERS):  # what a context has not seen often, the shorter one says
-            chance = (seen[:, order, 1] + PRIOR * chance) / (total[:, order] + PRIOR)
-            stretched[:, order] = np.log((chance + 1e-5) / (1 - chance + 1e-5))
-        return stretched, np.minimum(LEVELS - 1, np.log2(1 + total[:, -1]).astype(int) // 2)
-
-    def mix(self, slots: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs, level = self.inputs(slots, seen)
-        return inputs, level, 1 / (1 + np.exp(-np.clip((inputs * self.weights[level]).sum(axis=1), -12, 12)))
+            chance = (ones[order] + PRIOR * chance) / (total[order] + PRIOR)
+            inputs[order] = np.log((chance + TINY) / (1 - chance + TINY))
+            mixed_input += inputs[order] * self.weights[order][level]
+        return inputs, level, 1 / (1 + np.exp(-np.clip(mixed_input, -12, 12)))
 
     def refine(self, so_far: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        seen = self.refined[so_far, (chance * 31.999).astype(int)]
-        return (chance + (seen[:, 1] + 4 * chance) / (seen.sum(axis=1) + 4)) / 2
-
-    def costs(self, keys: np.ndarray) -> np.ndarray:
-        """log10 of each last byte's probability."""
-        out = np.zeros(len(keys))
-        for slots, so_far, bit in _bits(keys):
-            chance = self.refine(so_far, self.mix(slots, self.counts[slots])[2])
-            out += np.log10(np.where(bit == 1, chance, 1 - chance))
+        place = (chance * 31.999).astype(np.int64)
+        zeros, ones = self.refined[:, :, 0][so_far, place], self.refined[:, :, 1][so_far, place]
+        return ((3 * chance + (ones + 4 * chance) / (zeros + ones + 4)) / 4).clip(1e-6, 1 - 1e-6)
+
+    def costs(self, found: Contexts) -> np.ndarray:
+        """log10 of each byte's probability."""
+        if self.known is None:
+            self.known, self.cost = np.zeros(REMEMBERED, np.uint64), np.zeros(REMEMBERED)
+        keys = found.keys()
+        place = _places(keys)
+        out, new = self.cost[place], np.flatnonzero(self.known[place] != keys)
+        _, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
+        first = new[first]
+        fresh = np.zeros(len(first))
+        for i in range(0, len(first), BLOCK):
+            for slots, so_far, bit in found[first[i : i + BLOCK]].bits():
+                chance = self.refine(so_far, self.mix(*self.seen(slots))[2])
+                fresh[i : i + BLOCK] += np.log10(np.where(bit == 1, chance, 1 - chance))
+        out[new] = fresh[which]
+        self.known[place[first]], self.cost[place[first]] = keys[first], fresh
         return out
 
-    def learn(self, keys: np.ndarray, times: np.ndarray) -> None:
-        """Adapt weights and refinement to training runs, batch after batch; each
+    def learn(self, found: Contexts, times: np.ndarray) -> None:
+        """Adapt weights and refinement to training contexts, batch after batch; each
         prediction leaves out the occurrence that it predicts."""
-        for slots, so_far, bit in _bits(keys):
-            seen = self.counts[slots].astype(float)
-            seen[np.arange(len(keys)), :, bit] = np.maximum(0, seen[np.arange(len(keys)), :, bit] - 1)
-            inputs, level, chance = self.mix(slots, seen)
-            step = RATE * np.minimum(times, 50) * (bit - chance)
-            change, used = np.zeros_like(self.weights), np.bincount(level, np.minimum(times, 50), LEVELS)
-            np.add.at(change, level, step[:, None] * inputs)
-            self.weights += change / np.maximum(1, used)[:, None]
+        for slots, so_far, bit in found.bits():
+            zeros, ones = self.seen(slots)
+            zeros, ones = np.maximum(0, zeros - (bit == 0)), np.maximum(0, ones - (bit == 1))
+            inputs, level, chance = self.mix(zeros.astype(np.float32), ones.astype(np.float32))
+            weight = np.minimum(times, 50)
+            used = np.maximum(1, np.bincount(level, weight, LEVELS))
+            for order in range(ORDERS):
+                change = np.bincount(level, weight * (bit - chance) * inputs[order], LEVELS)
+                self.weights[order] += (RATE * change / used).astype(np.float32)
             np.add.at(self.refined, (so_far, (chance * 31.999).astype(int), bit), times)
 
 
@@ -115,37 +203,38 @@ def fit_model(chunks: DataFrame, training: DataFrame) -> Model:
     """Count all training texts of the chunks, then set the mixing weights on a few of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ORDERS * SLOTS, 2), np.uint32)
+        tally = Tally()
         for batch in batches:
             for rows in batch.column("rows"):
                 documents = opened(rows.as_py())
-                keys, _, times = byte_runs(documents.filter(pc.invert(documents.column("held_out"))).column("text"))
-                first = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
-                times = np.add.reduceat(times, first) if len(first) else times
-                for slots, _, bit in _bits(keys[first]):
-                    for order in range(ORDERS):
-                        np.add.at(counts, (slots[:, order], bit), times.astype(np.uint32))
-        parts = [part.tobytes() for part in counts.reshape(SEGMENTS, -1)]
+                learnt = documents.filter(pc.invert(documents.column("held_out")))
+                tally.add(contexts(learnt.column("text"))[0])
+        parts = [part.tobytes() for part in tally.total().reshape(SEGMENTS, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SEGMENTS), pa.int32()), pa.array(parts, pa.binary())], ["segment", "counts"])
 
     def add(rows: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_py(), "<u4").astype(np.float32) for x in rows["counts"])
         return pa.table({"segment": rows["segment"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    counts = np.zeros((SEGMENTS, 2 * ORDERS * SLOTS // SEGMENTS), np.float32)
+    counts = np.zeros((SEGMENTS, 2 * FIRST_SLOT[-1] // SEGMENTS), np.float32)
     kind = "segment int, counts binary"
     for row in chunks.mapInArrow(count, kind).groupBy("segment").applyInArrow(add, kind).collect():
         counts[row.segment] = np.frombuffer(row.counts, np.float32)
-    model = Model(counts.reshape(-1, 2), np.tile([0.0, 0.1, 0.2, 0.3, 0.5], (LEVELS, 1)), np.zeros((256, 32, 2)))
     total = max(1, training.count())
     chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, MIX_TEXTS / total))
     texts = pa.array([row.text for row in chosen.select("text").limit(2 * MIX_TEXTS).collect()], pa.string())
-    keys, _, times = byte_runs(texts)
-    order = np.random.default_rng(1).permutation(len(keys))
+    return adapted(counts.reshape(-1, 2), texts)
+
+
+def adapted(counts: np.ndarray, texts: pa.Array) -> Model:
+    """A model with these counts and with mixing weights set on training texts."""
+    model = Model(counts, np.tile(np.array(FIRST_WEIGHTS, np.float32)[:, None], LEVELS), np.zeros((256, 32, 2)))
+    found, times = counted(contexts(texts)[0])
+    order = np.random.default_rng(1).permutation(len(found))
     for _ in range(PASSES):
         model.refined[:] = 0
-        for i in range(0, len(keys), BATCH):
-            model.learn(keys[order[i : i + BATCH]], times[order[i : i + BATCH]])
+        for i in range(0, len(found), BATCH):
+            model.learn(found[order[i : i + BATCH]], times[order[i : i + BATCH]])
     return model
 
 
@@ -192,14 +281,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
         times = Questions(own, buckets).answers(answers, np.int64)[which]
         base = np.log10((times + 1) / (total + kinds + 1))
         sums = lambda x: np.diff(np.concatenate(([0], np.cumsum(x[:-1])))[words.first]) + x[-1]
-        keys, text, occurs = byte_runs(batch.column("text"))
-        first = np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1]))
-        costs = model.value.costs(keys[first])[np.cumsum(first) - 1]
+        found, text = contexts(batch.column("text"))
         columns = {
             "n_tokens": np.diff(words.first) + 1,
             "n_known": sums((times > 0).astype(np.int64)),
             "base_score": sums(base),
-            "score": np.bincount(text, costs * occurs, batch.num_rows),
+            "score": np.bincount(text, model.value.costs(found), batch.num_rows),
         }
         names = [*batch.schema.names, *columns]
         return pa.table([*batch.columns, *map(pa.array, columns.values())], names).drop_columns(["text"])

@@ -85,6 +85,11 @@ class _Powers:
 _of_bytes, _of_words = _Powers(_BASE), _Powers(_STEP)
 
 
+def powers(n: int) -> np.ndarray:
+    """The first n powers, or more, of the number that byte hashes are built on."""
+    return _of_bytes.to(n)[0]
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets (one more than texts) of a string array; null is empty."""
     if texts.null_count:
