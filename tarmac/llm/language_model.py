@@ -27,6 +27,7 @@ SLOTS = [1 << 17, 1 << 18, 1 << 19, 1 << 21, 1 << 23]  # of each predictor
 FIRST_SLOT = np.cumsum([0, *SLOTS])
 ORDERS = len(SLOTS)
 SEGMENTS = 1 << 9
+AMOUNTS = np.append(0, np.unique(np.geomspace(1, 1 << 40, 255).round())).astype(np.float32)  # the model's counts are one of these
 REMEMBERED = 1 << 22  # contexts that a process remembers, to count or score them once
 BLOCK = 1 << 16  # contexts looked at together
 MIX_TEXTS = 500  # training texts, at most about, that set the mixing weights
@@ -140,7 +141,7 @@ def _places(keys: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    counts: np.ndarray  # of zeros and ones in each slot
+    counts: np.ndarray  # of zeros and ones in each slot, as places in AMOUNTS
     weights: np.ndarray
     refined: np.ndarray  # zeros and ones seen by bits so far and predicted probability
     known: np.ndarray | None = None  # contexts with remembered costs
@@ -148,7 +149,7 @@ class Model:
 
     def seen(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Zeros and ones that followed, by predictor."""
-        return self.counts[:, 0][slots], self.counts[:, 1][slots]
+        return AMOUNTS[self.counts[:, 0][slots]], AMOUNTS[self.counts[:, 1][slots]]
 
     def mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The predictions in the logistic domain, the set of weights used, the mixed probability."""
@@ -199,6 +200,11 @@ class Model:
             np.add.at(self.refined, (so_far, (chance * 31.999).astype(int), bit), times)
 
 
+def rounded(counts: np.ndarray) -> np.ndarray:
+    """The places in AMOUNTS that are nearest to counts."""
+    return np.searchsorted((AMOUNTS[1:] + AMOUNTS[:-1]) / 2, counts).astype(np.uint8)
+
+
 def fit_model(chunks: DataFrame, training: DataFrame) -> Model:
     """Count all training texts of the chunks, then set the mixing weights on a few of them."""
 
@@ -209,17 +215,20 @@ def fit_model(chunks: DataFrame, training: DataFrame) -> Model:
                 documents = opened(rows.as_py())
                 learnt = documents.filter(pc.invert(documents.column("held_out")))
                 tally.add(contexts(learnt.column("text"))[0])
-        parts = [part.tobytes() for part in tally.total().reshape(SEGMENTS, -1)]
+        parts = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in tally.total().reshape(SEGMENTS, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SEGMENTS), pa.int32()), pa.array(parts, pa.binary())], ["segment", "counts"])
 
     def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "<u4").astype(np.float32) for x in rows["counts"])
-        return pa.table({"segment": rows["segment"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        size = 2 * FIRST_SLOT[-1] // SEGMENTS
+        total = np.zeros(size, np.int64)
+        for part in rows["counts"].to_pylist():
+            total += np.frombuffer(pa.decompress(part, 4 * size, "zstd"), "<u4")
+        return pa.table({"segment": rows["segment"][:1], "counts": pa.array([rounded(total).tobytes()], pa.binary())})
 
-    counts = np.zeros((SEGMENTS, 2 * FIRST_SLOT[-1] // SEGMENTS), np.float32)
+    counts = np.zeros((SEGMENTS, 2 * FIRST_SLOT[-1] // SEGMENTS), np.uint8)
     kind = "segment int, counts binary"
     for row in chunks.mapInArrow(count, kind).groupBy("segment").applyInArrow(add, kind).collect():
-        counts[row.segment] = np.frombuffer(row.counts, np.float32)
+        counts[row.segment] = np.frombuffer(row.counts, np.uint8)
     total = max(1, training.count())
     chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, MIX_TEXTS / total))
     texts = pa.array([row.text for row in chosen.select("text").limit(2 * MIX_TEXTS).collect()], pa.string())
