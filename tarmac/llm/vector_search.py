@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.frames import table
 
 QUERY_BLOCK = 32768  # queries that a scan of the table answers at once
-PILOTS = 2048  # of these; their scores give the scan thresholds to begin with
+PILOTS = 2048  # vectors whose scores give the scan thresholds to begin with
 FIRST_DEPTH = 16
 EXACT_FLOAT = 1 << 53
 
@@ -119,6 +119,11 @@ def nearest(
 
         return run
 
+    # Only scores of rows that the scan will meet are safe thresholds.
+    first = rows.limit(PILOTS).collect()
+    columns = [pa.array([row.id for row in first], pa.int64()), pa.array([row.vector for row in first], pa.list_(pa.float64()))]
+    pilots = {values.shape[1]: (ids, values) for ids, values in _blocks(pa.RecordBatch.from_arrays(columns, ["id", "vector"]), scale)}
+
     found = None
     for part in range(parts):
         block = asked.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow().combine_chunks()
@@ -126,7 +131,8 @@ def nearest(
         for batch in block.to_batches():
             for ids, values in _blocks(batch, scale):
                 pilot = Best(ids, values, k)
-                pilot.read(ids[:PILOTS], values[:PILOTS])
+                if values.shape[1] in pilots:
+                    pilot.read(*pilots[values.shape[1]])
                 prepared.append((ids, values, pilot.floor))
         one = rows.mapInArrow(scan(spark.sparkContext.broadcast(prepared)), f"query_id long, `{vec_id}` long, score long")
         found = one if found is None else found.unionByName(one)

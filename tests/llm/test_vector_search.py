@@ -28,6 +28,20 @@ def test_agrees_with_brute_force(spark):
     assert len(found) == len(set(found))
 
 
+def test_queries_that_are_not_among_the_vectors(spark):
+    rng = random.Random(3)
+    rows = [(i, [rng.random() for _ in range(4)]) for i in range(300)]
+    # The queries match each other far better than any vector matches them.
+    asked = [(1000 + i, [50 + rng.random() for _ in range(4)]) for i in range(40)]
+    frames = [spark.createDataFrame(part, "vec_id long, embedding array<double>") for part in (rows, asked)]
+    floors = lambda vector: [math.floor(256 * x) for x in vector]
+    expected = set()
+    for q, vector in asked:
+        scores = sorted((-sum(a * b for a, b in zip(floors(vector), floors(v))), i) for i, v in rows)
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)}
+    assert {tuple(row) for row in nearest(*frames).collect()} == expected
+
+
 def test_large_components_and_no_rows(spark):
     vectors = spark.createDataFrame([(1, [3e5, 1.0]), (2, [3e5, 2.0]), (3, [3e5, 3.0])], "vec_id long, embedding array<double>")
     found = nearest(vectors, vectors.where("vec_id = 1"))
