@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import component_roots
 from tarmac.llm.corpus import ASKED, Questions, answered, bucket_count, chunked, opened, with_answers
-from tarmac.llm.frames import saved, table
+from tarmac.llm.frames import added, saved, table
 from tarmac.llm.words import SPACED_FOLDED, find_words, mixed, run_hashes
 
 GROUPS = 32  # dimensions of a count vector
@@ -145,10 +145,8 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, doc_id:
         columns = pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes), pa.array(shingles, pa.binary()), pa.array(rare, pa.list_(pa.int64()))
         return pa.table([batch.column("id"), *columns], ["id", "n_shingles", "node", "shingles", "rare"])
 
-    key_type = documents.schema[doc_id].dataType.simpleString()
-    described = saved(
-        with_answers(chunks, answers, describe, f"id {key_type}, n_shingles long, node long, shingles binary, rare array<long>")
-    )
+    schema = added(documents.select(F.col(doc_id).alias("id")), "n_shingles long, node long, shingles binary, rare array<long>")
+    described = saved(with_answers(chunks, answers, describe, schema))
     candidates = described.where("shingles IS NOT NULL")
     # A block for each rare n-gram, named by the smallest set in it; most blocks of alike sets have the same name.
     rare = candidates.select("node", F.explode("rare").alias("shingle"))
