@@ -3,13 +3,14 @@
 Two similar sets share one of their rarest few n-grams, which brings both into a
 common block. A block is searched with an R-tree over count vectors: a set's
 n-grams are hashed into groups and counted, and two sets can share no more than
-the smaller count of each group. Only pairs that could be similar by this bound,
-and that other links don't connect already, are compared n-gram by n-gram.
+the smaller count of each group. All pairs that could be similar by this bound are
+compared n-gram by n-gram, each in the first block that both sets are in. Links are
+counted there and not listed, as many alike texts have very many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,41 +42,69 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which any pair of similar sets connects."""
+def sharing(lists: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that counts the values one list has in common with each of some others."""
+    sizes = np.array([len(x) for x in lists])
+    stops = np.cumsum(sizes)
+    _, ids = np.unique(np.concatenate(lists), return_inverse=True)
+    marked = np.zeros(len(ids), bool)
+
+    def shared(i: int, others: np.ndarray) -> np.ndarray:
+        own = ids[stops[i] - sizes[i] : stops[i]]
+        marked[own] = True
+        bounds = np.concatenate(([0], np.cumsum(sizes[others])))
+        places = np.repeat(stops[others] - sizes[others] - bounds[:-1], sizes[others]) + np.arange(bounds[-1])
+        found = np.concatenate(([0], np.cumsum(marked[ids[places]])))
+        marked[own] = False
+        return found[bounds[1:]] - found[bounds[:-1]]
+
+    return shared
+
+
+def similar_pairs(
+    sets: list[np.ndarray], percent: int, copies: np.ndarray, parts: np.ndarray, earlier: list[np.ndarray]
+) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """How many documents have a set similar to each set, and links that connect all similar sets.
+
+    ``copies`` are the documents of each set. If the sets come from two ``parts``,
+    only pairs across them count; pairs with a common ``earlier`` block never do.
+    """
     sizes, owner = np.array([len(s) for s in sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     everything = np.concatenate(sets)
     counts = np.bincount(owner * GROUPS + (everything % np.uint64(GROUPS)).astype(np.int64), minlength=len(sets) * GROUPS)
     counts = counts.reshape(-1, GROUPS)
     # Leaves hold neighbours by size, then by their counts.
     order = np.lexsort((*counts[:, :3].T, sizes))
-    sets, sizes, counts = [sets[i] for i in order], sizes[order], counts[order].astype(np.int32)
+    sizes, counts, copies, parts = sizes[order], counts[order].astype(np.int32), copies[order], parts[order]
     begins = np.arange(0, len(sets), LEAF)
     highest, smallest = np.maximum.reduceat(counts, begins), sizes[begins]
-    everything, stops = np.concatenate(sets), np.cumsum(sizes)
-    _, ids = np.unique(everything, return_inverse=True)
-    label, marked, links = np.arange(len(sets)), np.zeros(ids.max() + 1, bool), []
+    common, common_blocks = sharing([sets[i] for i in order]), sharing([earlier[i] for i in order])
+    across, some_earlier = parts.min() != parts.max(), any(map(len, earlier))
+    label, linked, links = np.arange(len(sets)), np.zeros(len(sets), np.int64), []
     needed = lambda size, other: -(-percent * (size + other) // (100 + percent))
     for i in range(len(sets) - 1):
         leaves = np.flatnonzero(np.minimum(highest, counts[i]).sum(axis=1) >= needed(sizes[i], smallest))
         leaves = leaves[(leaves + 1) * LEAF > i + 1]
         near = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
         near = near[(near > i) & (near < len(sets))]
-        near = near[label[near] != label[i]]
+        if across:
+            near = near[parts[near] != parts[i]]
         near = near[np.minimum(counts[near], counts[i]).sum(axis=1) >= needed(sizes[i], sizes[near])]
+        if some_earlier and len(near):
+            near = near[common_blocks(i, near) == 0]
         if not len(near):
             continue
-        own = ids[stops[i] - sizes[i] : stops[i]]
-        marked[own] = True
-        bounds = np.concatenate(([0], np.cumsum(sizes[near])))
-        places = np.repeat(stops[near] - sizes[near] - bounds[:-1], sizes[near]) + np.arange(bounds[-1])
-        shared = np.add.reduceat(marked[ids[places]], bounds[:-1], dtype=np.int64)
-        marked[own] = False
-        for k in near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)].tolist():
+        shared = common(i, near)
+        near = near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]
+        linked[i] += copies[near].sum()
+        linked[near] += copies[i]
+        for k in near[label[near] != label[i]].tolist():
             if label[k] != label[i]:
                 label[label == label[k]] = label[i]
                 links.append((int(order[i]), int(order[k])))
-    return links
+    out = np.empty_like(linked)
+    out[order] = linked
+    return out, links
 
 
 def _first_of_each(values: np.ndarray) -> tuple[np.ndarray, int, int]:
@@ -97,8 +126,9 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, doc_id:
     """Groups of documents that are linked by similar texts.
 
     Returns the id, ``n_shingles`` (distinct n-grams of words between white
-    space, A-Z as a-z) and ``component_id``, the smallest id reachable over links,
-    its own included. Two documents are linked when their sets' intersection has
+    space, A-Z as a-z), ``component_id``, the smallest id reachable over links,
+    its own included, and ``n_links``, the number of other documents it is linked
+    with. Two documents are linked when their sets' intersection has
     at least ``percent`` per cent of the size of their union. A text of fewer
     words is one n-gram; null texts and texts without words are linked with
     nothing. Every row is a document, and rows may repeat ids and texts.
@@ -156,27 +186,49 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80, doc_id:
     # All sets of a block use its largest number of parts; each goes to all pairs of parts with its own.
     parts = members.groupBy("block").agg(F.max("own_parts").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    blocks = members.groupBy("node").agg(F.collect_set("block").alias("blocks"))
+    copies = described.where("n_shingles > 0").groupBy("node").agg(F.count("*").alias("copies"))
     sent = (
         members.join(parts, "block")
         .select("node", "block", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select("node", "block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .select("node", "block", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .join(blocks, "node")
+        .withColumn("earlier", F.filter("blocks", lambda x: x < F.col("block")))
+        .drop("blocks")
+        .join(copies, "node")
         .join(candidates.select("node", "shingles"), "node")
     )
 
     def link(rows: pa.Table) -> pa.Table:
-        sets = {k: np.frombuffer(s.as_py(), np.uint64) for k, s in zip(rows["node"].to_pylist(), rows["shingles"])}
-        nodes = [*sets]
-        links = similar_pairs([*sets.values()], percent) if len(sets) > 1 else []
-        return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()), "b": pa.array([nodes[k] for _, k in links], pa.int64())})
-
-    roots = component_roots(sent.groupBy("block", "low", "high").applyInArrow(link, "a long, b long"))
-    nodes = described.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        """Each linked set with itself and the number of documents, then links without a number."""
+        nodes, links, linked = rows["node"].to_numpy(), [], np.zeros(rows.num_rows, np.int64)
+        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+        parts = rows["part"].to_numpy()
+        if rows.num_rows > 1 and (low == high or parts.min() != parts.max()):
+            sets = [np.frombuffer(s.as_py(), np.uint64) for s in rows["shingles"]]
+            earlier = [np.array(x, np.int64) for x in rows["earlier"].to_pylist()]
+            linked, links = similar_pairs(sets, percent, rows["copies"].to_numpy(), parts, earlier)
+        some, ends = np.flatnonzero(linked), np.array(links, np.int64).reshape(-1, 2)
+        columns = [nodes[np.append(some, ends[:, 0])], nodes[np.append(some, ends[:, 1])], np.append(linked[some], np.zeros(len(ends), np.int64))]
+        return pa.table([pa.array(x, pa.int64()) for x in columns], ["a", "b", "linked"])
+
+    links = saved(sent.groupBy("block", "low", "high").applyInArrow(link, "a long, b long, linked long"))
+    roots = component_roots(links)
+    linked = links.where("linked > 0").select(F.col("a").alias("node"), "linked")
+    linked = linked.unionByName(copies.where("copies > 1").select("node", (F.col("copies") - 1).alias("linked")))
+    facts = saved(linked.groupBy("node").agg(F.sum("linked").alias("n_links")).join(roots, "node", "left"))
+    nodes = described.select("id", "n_shingles", "node").join(facts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = nodes.where("n_shingles > 0").groupBy("root").agg(F.min("id").alias("component_id"))
     # Texts without words have no component to look up.
     return (
         nodes.withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root")))
         .join(smallest, "root", "left")
-        .select(F.col("id").alias(doc_id), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+        .select(
+            F.col("id").alias(doc_id),
+            "n_shingles",
+            F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+            F.when(F.col("n_shingles") > 0, F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
+        )
     )
 
 

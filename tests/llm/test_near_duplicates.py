@@ -13,14 +13,15 @@ def brute_force(rows, n=5):
     for _, text in rows:
         words = [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
         sets.append({tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set())
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for i, a in enumerate(sets):
         for k in range(i):
             b = sets[k]
             if a and 100 * len(a & b) >= 80 * len(a | b):
+                links[i], links[k] = links[i] + 1, links[k] + 1
                 group = [group[i] if g == group[k] else g for g in group]
     least = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in group}
-    return sorted((row[0], len(s), least[g]) for row, s, g in zip(rows, sets, group))
+    return sorted((row[0], len(s), least[g], n) for row, s, g, n in zip(rows, sets, group, links))
 
 
 @pytest.mark.parametrize("part", [module.BLOCK, 20])
