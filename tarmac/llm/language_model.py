@@ -30,12 +30,11 @@ SEGMENTS = 1 << 9
 AMOUNTS = np.append(0, np.unique(np.geomspace(1, 1 << 40, 255).round())).astype(np.float32)  # the model's counts are one of these
 REMEMBERED = 1 << 22  # contexts that a process remembers, to count or score them once
 BLOCK = 1 << 16  # contexts looked at together
-MIX_TEXTS = 500  # training texts, at most about, that set the mixing weights
 LEVELS = 6  # sets of weights, by what the longest context has seen
 FIRST_WEIGHTS = [0.0, 0.0, 0.0, 0.1, 0.9]  # of the predictors, before they adapt
 TINY = np.float32(1e-5)
 PRIOR = np.float32(0.5)  # occurrences that the next shorter context's prediction counts for
-RATE, BATCH, PASSES = 0.02, 4096, 3
+RATE, BATCH = 0.02, 4096
 END = np.uint64(0x5BD1E995_9E3779B1)  # stands for the end of a text among word hashes
 TOKEN = np.dtype([("word", "<u8"), ("times", "<u4")])
 SCORED = "n_tokens long, n_known long, base_score double, score double"
@@ -205,16 +204,22 @@ def rounded(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted((AMOUNTS[1:] + AMOUNTS[:-1]) / 2, counts).astype(np.uint8)
 
 
-def fit_model(chunks: DataFrame, training: DataFrame) -> Model:
-    """Count all training texts of the chunks, then set the mixing weights on a few of them."""
+def fit_model(chunks: DataFrame) -> Model:
+    """Count all training texts of the chunks, then learn mixing weights and refinement from all.
+
+    Every chunk adapts weights of its own. The model has their average, by the
+    chunks' bytes, and the sum of what the chunks saw for the refinement.
+    """
+
+    def training_texts(rows: pa.Scalar) -> pa.Array:
+        documents = opened(rows.as_py())
+        return documents.filter(pc.invert(documents.column("held_out"))).column("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for batch in batches:
             for rows in batch.column("rows"):
-                documents = opened(rows.as_py())
-                learnt = documents.filter(pc.invert(documents.column("held_out")))
-                tally.add(contexts(learnt.column("text"))[0])
+                tally.add(contexts(training_texts(rows))[0])
         parts = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in tally.total().reshape(SEGMENTS, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SEGMENTS), pa.int32()), pa.array(parts, pa.binary())], ["segment", "counts"])
 
@@ -229,22 +234,40 @@ def fit_model(chunks: DataFrame, training: DataFrame) -> Model:
     kind = "segment int, counts binary"
     for row in chunks.mapInArrow(count, kind).groupBy("segment").applyInArrow(add, kind).collect():
         counts[row.segment] = np.frombuffer(row.counts, np.uint8)
-    total = max(1, training.count())
-    chosen = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, MIX_TEXTS / total))
-    texts = pa.array([row.text for row in chosen.select("text").limit(2 * MIX_TEXTS).collect()], pa.string())
-    return adapted(counts.reshape(-1, 2), texts)
+    shared = chunks.sparkSession.sparkContext.broadcast(counts.reshape(-1, 2))
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = new_model(shared.value)
+        amounts = np.zeros(1 + model.weights.size + model.refined.size)
+        for batch in batches:
+            for rows in batch.column("rows"):
+                model, size = adapted(shared.value, training_texts(rows))
+                amounts += np.concatenate(([size], size * model.weights.ravel(), model.refined.ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(amounts)), pa.int32()), pa.array(amounts)], ["place", "amount"])
+
+    model = new_model(shared.value)
+    learnt = np.zeros(1 + model.weights.size + model.refined.size)
+    for place, amount in chunks.mapInArrow(learn, "place int, amount double").groupBy("place").agg(F.sum("amount")).collect():
+        learnt[place] = amount
+    size, weights, refined = np.split(learnt, [1, 1 + model.weights.size])
+    if size[0]:
+        model.weights = (weights / size[0]).reshape(model.weights.shape).astype(np.float32)
+        model.refined = refined.reshape(model.refined.shape)
+    return model
+
+
+def new_model(counts: np.ndarray) -> Model:
+    return Model(counts, np.tile(np.array(FIRST_WEIGHTS, np.float32)[:, None], LEVELS), np.zeros((256, 32, 2)))
 
-def adapted(counts: np.ndarray, texts: pa.Array) -> Model:
-    """A model with these counts and with mixing weights set on training texts."""
-    model = Model(counts, np.tile(np.array(FIRST_WEIGHTS, np.float32)[:, None], LEVELS), np.zeros((256, 32, 2)))
+
+def adapted(counts: np.ndarray, texts: pa.Array) -> tuple[Model, int]:
+    """A model with these counts that has adapted to training texts, and their bytes."""
+    model = new_model(counts)
     found, times = counted(contexts(texts)[0])
     order = np.random.default_rng(1).permutation(len(found))
-    for _ in range(PASSES):
-        model.refined[:] = 0
-        for i in range(0, len(found), BATCH):
-            model.learn(found[order[i : i + BATCH]], times[order[i : i + BATCH]])
-    return model
+    for i in range(0, len(found), BATCH):
+        model.learn(found[order[i : i + BATCH]], times[order[i : i + BATCH]])
+    return model, int(times.sum())
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -283,7 +306,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     answers = answered(chunks.mapInArrow(ask, ASKED), TOKEN, count)
     kinds, total = answers.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
-    model = spark.sparkContext.broadcast(fit_model(chunks, documents.where("NOT held_out AND text IS NOT NULL")))
+    model = spark.sparkContext.broadcast(fit_model(chunks))
 
     def score(chunk: int, batch: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         words, own, which = tokens(batch)

@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from tarmac.llm.language_model import document_scores, score_texts
+from tarmac.llm.corpus import chunked
+from tarmac.llm.language_model import document_scores, fit_model, score_texts
 
 
 def brute_force(rows):
@@ -33,5 +34,11 @@ def test_base_agrees_with_brute_force_and_the_model_predicts_new_texts(spark, da
     assert all(r.score <= 0 for r in found) and (folder == "odd" or bits < 2.6), bits
 
 
+def test_every_training_text_has_a_say_in_the_refinement(spark):
+    rows = [(i, f"text number {i}", i % 7 == 2) for i in range(3000)]
+    chunks = chunked(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    assert fit_model(chunks).refined.sum() == 8 * sum(len(text) for _, text, held_out in rows if not held_out)
+
+
 def test_no_documents(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, held_out boolean")).count() == 0
