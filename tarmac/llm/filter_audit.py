@@ -12,20 +12,25 @@ the others are shuffled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import permutations
 from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.frames import added, saved, table
+from tarmac.llm.words import SPACED, find_words, mixed, slices, text_buffer, with_columns
 
 SLOTS_A_TEXT = 16
 MOST_SLOTS = 1 << 30  # 128 MB of bits; with more texts than this suits, more of them are compared in full
 BITMAP = 1 << 15  # bits of one bitmap of Spark's bitmap functions
+# Characters, words between white space, distinct words, capitals A-Z, and characters of #$%&*|.
+MEASURES = "n_chars long, n_words long, n_distinct long, n_capitals long, n_symbols long"
+IS_SYMBOL = np.isin(np.arange(256), list(b"#$%&*|"))
 
 
 def _slots(texts: int) -> int:
@@ -90,11 +95,27 @@ def later_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     return marked.join(firsts, ["id", "hash"], "left").withColumn("copy", copy).drop("unsure", "first")
 
 
-def audit(documents: DataFrame, labels: DataFrame, fails: dict[str, Column], copies: str, part: str = "lang") -> DataFrame:
+def measured(texts: pa.Array) -> dict[str, np.ndarray]:
+    """What conditions on texts can ask for, as named in ``MEASURES``."""
+    data, bounds = text_buffer(texts)
+    words = find_words(texts, SPACED)
+    count = lambda marks: np.diff(np.concatenate(([0], np.cumsum(marks, dtype=np.int64)))[bounds])
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    _, once = np.unique(mixed(words.hashes + mixed(text.astype(np.uint64))), return_index=True)
+    return {
+        "n_chars": count(data & 0xC0 != 0x80),
+        "n_words": np.diff(words.first),
+        "n_distinct": np.bincount(text[once], minlength=len(texts)),
+        "n_capitals": count((data >= 65) & (data <= 90)),
+        "n_symbols": count(IS_SYMBOL[data]),
+    }
+
+
+def audit(documents: DataFrame, labels: DataFrame, fails: dict[str, str], copies: str, part: str = "lang") -> DataFrame:
     """Counts for each part, order of the filters and step.
 
-    ``fails`` names each filter by a letter and says when a row of ``documents``
-    fails it (null: it passes); ``copies`` is the letter of one more filter, which
+    ``fails`` names each filter by a letter and says in SQL, by the text's ``MEASURES``,
+    when a document fails it; ``copies`` is the letter of one more filter, which
     documents fail whose text a smaller ``doc_id`` has too. ``labels`` tells good
     (``quality`` 1) and ``toxic`` (1) documents.
 
@@ -111,16 +132,20 @@ def audit(documents: DataFrame, labels: DataFrame, fails: dict[str, Column], cop
     """
     letters = "".join(sorted([*fails, copies]))
     bit = {letter: 1 << i for i, letter in enumerate(letters)}
-    text = F.coalesce("text", F.lit(""))
-    failed = sum((F.coalesce(check, F.lit(False)).cast("int") * bit[letter] for letter, check in fails.items()), F.lit(0))
-    masks = documents.select(
-        F.col("doc_id").alias("id"), F.xxhash64(text).alias("hash"), F.coalesce(part, F.lit("")).alias("part"), failed.alias("mask")
-    )
-    texts = documents.select(F.col("doc_id").alias("id"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    texts = documents.select(F.col("doc_id").alias("id"), F.coalesce(part, F.lit("")).alias("part"), text)
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield with_columns(batch.drop_columns(["text"]), **{name: pa.array(x) for name, x in measured(batch.column("text")).items()})
+
+    failed = sum((F.expr(check).cast("int") * bit[letter] for letter, check in fails.items()), F.lit(0))
+    masks = texts.mapInArrow(measure, added(texts.drop("text"), MEASURES)).select("id", "part", "hash", failed.alias("mask"))
     known = labels.groupBy(F.col("doc_id").alias("id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
     )
-    masks = later_copies(texts, saved(masks)).join(known, "id", "left")
+    masks = later_copies(texts.drop("part"), saved(masks)).join(known, "id", "left")
     masks = masks.withColumn("mask", F.col("mask") + F.col("copy").cast("int") * bit[copies])
     counts = masks.groupBy("part", "mask").agg(
         F.count("*").alias("n"), F.count_if("good").alias("n_good"), F.count_if("toxic").alias("n_toxic")
@@ -132,15 +157,16 @@ def audit(documents: DataFrame, labels: DataFrame, fails: dict[str, Column], cop
         for order in map("".join, permutations(letters))
         for i, letter in enumerate(order)
     ]
-    literal = F.from_json(
-        F.lit("[" + ",".join(f'{{"filter_order":"{o}","step":{s},"before":{b},"own":{w}}}' for o, s, b, w in steps) + "]"),
+    fields = "filter_order", "step", "before", "own"
+    every_step = F.from_json(
+        F.lit(json.dumps([dict(zip(fields, step)) for step in steps])),
         "array<struct<filter_order:string,step:int,before:int,own:int>>",
     )
     mask = F.col("mask")
     gone, failing = mask.bitwiseAND(F.col("before")) != 0, mask.bitwiseAND(F.col("own")) != 0
     total = lambda when, n="n": F.sum(F.when(when, F.col(n)).otherwise(0))
     return (
-        counts.select("*", F.inline(literal))
+        counts.select("*", F.inline(every_step))
         .groupBy("part", "filter_order", "step")
         .agg(
             total(~gone & ~failing).alias("kept"),
@@ -155,24 +181,18 @@ def audit(documents: DataFrame, labels: DataFrame, fails: dict[str, Column], cop
     )
 
 
-def text_checks(text: Column) -> dict[str, Column]:
-    """A: under 100 words. B: under 80 % of the words are distinct. C: over 10 %
-    capitals A-Z. D: has a character of ``#$%&*|``."""
-    text = F.coalesce(text, F.lit(""))
-    inner = F.btrim(text, F.lit(" \t\n\v\f\r"))
-    words, none = F.split(inner, "[\\x20\\x09-\\x0D]+"), (inner == "").cast("int")
-    n_words, distinct = F.size(words) - none, F.size(F.array_distinct(words)) - none
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    return {
-        "A": n_words < 100,
-        "B": 100 * distinct < 80 * n_words,
-        "C": 100 * capitals > 10 * F.length(text),
-        "D": text.rlike("[#$%&*|]"),
-    }
+# A text fails A with under 100 words, B with under 80 % distinct words, C with
+# over 10 % capitals, D with any symbol.
+CHECKS = {
+    "A": "n_words < 100",
+    "B": "100 * n_distinct < 80 * n_words",
+    "C": "100 * n_capitals > 10 * n_chars",
+    "D": "n_symbols > 0",
+}
 
 
 def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five filters on all ``documents`` in all 120 orders, by language: the four of
-    ``text_checks``, and E for texts that a smaller id has too."""
+    """Five filters on all ``documents`` in all 120 orders, by language: the four
+    ``CHECKS``, and E for texts that a smaller id has too."""
     documents, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
-    return audit(documents, labels, text_checks(F.col("text")), copies="E")
+    return audit(documents, labels, CHECKS, copies="E")

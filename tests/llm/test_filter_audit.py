@@ -2,10 +2,8 @@ import random
 import re
 from itertools import permutations
 
-from pyspark.sql import functions as F
-
 from tarmac.llm import filter_audit
-from tarmac.llm.filter_audit import audit, text_checks
+from tarmac.llm.filter_audit import CHECKS, audit
 
 
 def failed(text):
@@ -48,7 +46,7 @@ def brute_force(documents, labels):
 def found(spark, documents, labels):
     documents = spark.createDataFrame([(*row, "x") for row in documents], "doc_id long, text string, lang string, mask string")
     labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
-    result = audit(documents.repartition(3), labels, text_checks(F.col("text")), copies="E").collect()
+    result = audit(documents.repartition(3), labels, CHECKS, copies="E").collect()
     assert len(result) == len({row[:3] for row in result})
     return {tuple(row[:3]): tuple(row[3:]) for row in result}
 
