@@ -1,5 +1,8 @@
 """Session settings the pipeline relies on."""
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -20,12 +23,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and written work tables.
 
     It is the session's ``spark.checkpoint.dir`` (or the checkpoint folder
-    already set on the context). Jobs never fall back to a machine-local
-    folder: the caller must configure one.
+    already set on the context). On a single machine, where every executor
+    shares its disk, a new temporary folder takes its place when it is unset;
+    on a cluster the caller must configure one.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            folder = tempfile.mkdtemp(prefix="tarmac-")
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
     if not folder:
