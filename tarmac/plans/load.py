@@ -34,6 +34,7 @@ from tarmac.plans.ledger import fold_ledger
 from tarmac.plans.manifests import check_manifest, missing_raw, scan_run_records
 from tarmac.plans.normalize import Normalization
 from tarmac.schemas import LEDGER_SCHEMA
+from tarmac.sources.keyed import replace
 from tarmac.sources.store import Store
 from tarmac.sources.worktables import work_table
 
@@ -47,6 +48,7 @@ RESULT_COLUMNS = [
     "error",
 ]
 MAX_ERROR_LENGTH = 1000
+NOT_LANDED = "not_landed"  # the finding of runs that are worth another try
 
 
 @dataclass
@@ -94,49 +96,21 @@ def stage_runs(manifests: DataFrame, lake: DataFrame, clock: datetime) -> tuple[
 
 def decide(
     manifests: DataFrame,
-    all_manifests: DataFrame,
     lake: DataFrame,
     norm: Normalization,
     staged: Staged,
-    flight_claims: DataFrame,
-    booking_claims: DataFrame,
+    lost: DataFrame,
     findings: DataFrame,
 ) -> DataFrame:
-    """Outcome of every run of ``manifests``: run_id, status, counts, error."""
+    """Outcome of every run of ``manifests``: run_id, status, counts, error and the
+    ``reasons`` of a failure. ``lost`` are the claims that other runs hold."""
     refused = check_manifest(manifests).groupBy("run_id").agg(
         F.concat_ws(",", F.array_sort(F.collect_set("violation"))).alias("_violations")
     )
     missing = missing_raw(manifests, lake).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("_missing")
     )
-    # Claims of this load against each other and against every claim earlier
-    # loads staged; the older manifest owns a contested flight or booking.
-    this_load = manifests.select("run_id")
-    staged_runs = staged.flights.select(F.col("source_run_id").alias("run_id")).unionByName(
-        staged.passengers.select("run_id")
-    )
-    earlier_flights = flight_claims.join(staged_runs, "run_id", "left_anti")
-    earlier_pax = booking_claims.join(staged_runs, "run_id", "left_anti")
-    known_runs = (
-        all_manifests.select("run_id", "created_at")
-        .unionByName(earlier_flights.select("run_id", "created_at"))
-        .unionByName(earlier_pax.select("run_id", "created_at"))
-        .dropDuplicates(["run_id"])
-    )
-    collisions = merges.ownership_collisions(
-        known_runs,
-        staged.flights.select("source_run_id", "flight_id").unionByName(
-            earlier_flights.select(F.col("run_id").alias("source_run_id"), "flight_id")
-        ),
-        staged.passengers.select("run_id", "pax_id", "flight_id").unionByName(
-            earlier_pax.select("run_id", "pax_id", "flight_id")
-        ),
-    )
-    colliding = collisions.join(
-        this_load.withColumnRenamed("run_id", "colliding_run_id"), "colliding_run_id", "left_semi"
-    ).groupBy(F.col("colliding_run_id").alias("run_id")).agg(
-        F.count(F.lit(1)).alias("_collisions")
-    )
+    colliding = lost.groupBy("run_id").agg(F.count(F.lit(1)).alias("_collisions"))
     empty_runs = staged.flights.sparkSession.createDataFrame(
         [], "run_id string, status string, producer_count long, raw_count long, "
         "valid_count long, rejected_count long, duplicate_count long"
@@ -144,7 +118,7 @@ def decide(
     breaking = quality.runs_breaking_constraints(
         staged.flights, staged.delays, staged.passengers, staged.rejected, empty_runs
     ).select("run_id", F.lit(True).alias("_breaks"))
-    breaking = breaking.join(this_load, "run_id", "left_semi")
+    breaking = breaking.join(manifests.select("run_id"), "run_id", "left_semi")
     unsound = findings.groupBy("run_id").agg(F.count(F.lit(1)).alias("_findings"))
     accounting = outcomes.run_accounting(manifests, norm.decisions)
     joined = (
@@ -187,7 +161,13 @@ def decide(
         "producer_count",
         *[F.when(completed, F.col(c)).alias(c) for c in ("raw_count", "valid_count", "duplicate_count", "rejected_count")],
         F.when(status == F.lit("failed"), error).alias("error"),
-        F.coalesce(F.col("_missing"), F.lit(0).cast("long")).alias("missing_records"),
+        F.array_compact(
+            F.array(
+                F.when(F.col("_missing").isNotNull(), F.lit(NOT_LANDED)),
+                F.when(F.col("_collisions").isNotNull(), F.lit("owned_elsewhere")),
+                F.when(F.col("_breaks").isNotNull(), F.lit("breaks_constraint")),
+            )
+        ).alias("reasons"),
     )
 
 
@@ -222,26 +202,22 @@ def load_runs(
     attempt_id: str | None = None,
     replay: bool = True,
     run_id: str | None = None,
-    with_missing: bool = False,
     claimants: DataFrame | None = None,
-    all_manifests: DataFrame | None = None,
 ) -> DataFrame:
     """Load runs into ``store`` and return one outcome row per run.
 
     In replay mode every manifest is processed; otherwise only manifests
     without a completed ledger entry. ``run_id`` restricts the load to one
-    run. ``clock`` stamps ledger rows and new rejections. With
-    ``with_missing`` the result also has ``missing_records``: listed keys of
-    the run that had not landed (0 when none), for callers that retry.
-    ``claimants`` are further manifests whose flights and bookings count as
-    claims (they are classified but neither decided nor published), such as
-    runs a streaming load skips because an earlier load completed them.
-    ``all_manifests`` are the manifests known to the caller (default:
-    ``manifests``); their creation times decide who owns a contested flight.
+    run. ``clock`` stamps ledger rows and new rejections. ``claimants`` are
+    further manifests whose flights and bookings count as claims (they are
+    classified but neither decided nor published), such as runs that an earlier
+    loader completed elsewhere.
+
+    The oldest manifest owns a contested flight or booking, but what is published
+    stays with its run, also when an older manifest arrives later.
     """
     clock = clock or datetime.now(timezone.utc)
     attempt_id = attempt_id or str(uuid.uuid4())
-    all_manifests = manifests if all_manifests is None else all_manifests
     chosen = manifests
     if not replay and run_id is None:
         done = store.ledger().filter(F.col("status") == F.lit("completed")).select("run_id")
@@ -254,13 +230,11 @@ def load_runs(
     store.append_ledger(_ledger_rows(valid_manifests, attempt_id, "pending", clock))
 
     try:
-        outcome = _publish(store, chosen, claimants, all_manifests, lake, clock, attempt_id)
+        outcome = _publish(store, chosen, claimants, lake, clock, attempt_id)
     except Exception as problem:
         broken = valid_manifests.withColumn("error", F.lit(str(problem)[:MAX_ERROR_LENGTH]))
         store.append_ledger(_ledger_rows(broken, attempt_id, "failed", clock))
         raise
-    if with_missing:
-        return outcome.select(*RESULT_COLUMNS, "missing_records")
     return outcome.select(*RESULT_COLUMNS)
 
 
@@ -268,7 +242,6 @@ def _publish(
     store: Store,
     chosen: DataFrame,
     claimants: DataFrame | None,
-    all_manifests: DataFrame,
     lake: DataFrame,
     clock: datetime,
     attempt_id: str,
@@ -285,34 +258,21 @@ def _publish(
             claimants.join(chosen.select("run_id"), "run_id", "left_anti")
         )
     norm, staged = stage_runs(staged_manifests, lake, clock)
+    claims = work_table(merges.claims_of(staged.flights, staged.passengers, staged_manifests), "claims")
+    stored_owners = store.owners().read_near(claims)
+    owners = work_table(merges.settle_claims(claims, stored_owners, committed), "owners")
     findings = work_table(
-        audit_staged(staged, all_manifests).join(chosen.select("run_id"), "run_id", "left_semi"),
+        audit_staged(staged, staged_manifests).join(chosen.select("run_id"), "run_id", "left_semi"),
         "load-findings",
     )
-    store.write_audit(findings, attempt_id)
-    outcome = work_table(
-        decide(
-            chosen,
-            all_manifests,
-            lake,
-            norm,
-            staged,
-            store.claims("flight_claims"),
-            store.claims("booking_claims"),
-            findings,
-        ),
-        "load-outcome",
-    )
-    created = staged_manifests.groupBy("run_id").agg(F.min("created_at").alias("created_at"))
-    store.append_claims(
-        "flight_claims",
-        staged.flights.select(F.col("source_run_id").alias("run_id"), "flight_id").join(
-            created, "run_id"
-        ),
-    )
-    store.append_claims(
-        "booking_claims",
-        staged.passengers.select("run_id", "pax_id", "flight_id").join(created, "run_id"),
+    lost = merges.lost_claims(claims, owners).join(chosen.select("run_id"), "run_id", "left_semi")
+    outcome = work_table(decide(chosen, lake, norm, staged, lost, findings), "load-outcome")
+    failed = outcome.filter(F.col("status") == F.lit("failed"))
+    reasons = failed.select("run_id", F.explode("reasons").alias("finding"), F.lit("").alias("detail"))
+    store.write_audit(findings.unionByName(reasons), attempt_id)
+    # Owners are stored before anything is published, so no published claim can get lost.
+    store.owners().merge(
+        owners.exceptAll(stored_owners), lambda old, new: replace(old, new, ["kind", "key"])
     )
     done_runs = outcome.filter(F.col("status") == F.lit("completed")).select("run_id")
 

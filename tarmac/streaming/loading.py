@@ -1,38 +1,32 @@
 """Load each run once its manifest arrives.
 
-Manifests are read as a file stream with an explicit schema; the query's
-checkpoint guarantees each manifest file is processed once across restarts.
-Every micro-batch loads its new manifests (skipping runs already completed)
-together with the runs still waiting for records to land, appends each
-outcome to a results table, and keeps waiting runs for the next trigger.
+Manifests are read as a file stream with an explicit schema. Every micro-batch
+loads its new manifests together with the runs that failed because records had
+not landed. The only state beside the store is a log of the manifests that arrived
+and of the load attempts made for them; which runs are due and how each one ended
+follows from the store's ledger. So a stop at any point loses no outcome and
+doubles none: the restarted batch finds the runs that completed and loads the rest.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans import load
+from tarmac.plans.manifests import check_manifest
 from tarmac.schemas import MANIFEST_SCHEMA
 from tarmac.sources.store import Store
 from tarmac.sources.worktables import work_table
 
-# Outcomes of every load attempt; ``sequence`` orders them (the latest wins).
-OUTCOME_SCHEMA = (
-    "run_id string, status string, raw_count long, valid_count long, duplicate_count long, "
-    "rejected_count long, error string, missing_records long, sequence long"
-)
-
-# Manifests of runs still waiting for records, one folder per load attempt.
-WAITING_SCHEMA = T.StructType(
-    list(MANIFEST_SCHEMA.fields) + [T.StructField("sequence", T.LongType())]
-)
+ATTEMPT_SCHEMA = "sequence long, attempt_id string"
+LakeSource = Union[DataFrame, Callable[[], DataFrame]]
 
 
 def read_manifest_stream(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -40,80 +34,85 @@ def read_manifest_stream(spark: SparkSession, folder: str, file_format: str = "p
     return spark.readStream.schema(MANIFEST_SCHEMA).format(file_format).load(folder)
 
 
-def _outcomes(spark: SparkSession, results_dir: str) -> DataFrame:
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(results_dir)
+class _Log:
+    """Manifests that arrived, and the attempts to load them in their order.
 
+    Both only grow. A batch that runs again adds its manifests again, which
+    changes nothing, as each run counts once.
+    """
 
-LakeSource = Union[DataFrame, Callable[[], DataFrame]]
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
 
+    def create(self) -> None:
+        self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(f"{self.folder}/arrived")
+        self.spark.createDataFrame([], ATTEMPT_SCHEMA).write.mode("append").parquet(f"{self.folder}/attempts")
 
-def _current_lake(lake: LakeSource) -> DataFrame:
-    """The lake as of now: a callable is asked again on every micro-batch, so
-    records that landed since the last trigger are seen."""
-    return lake() if callable(lake) else lake
+    def arrived(self) -> DataFrame:
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.folder}/arrived").dropDuplicates(["run_id"])
 
+    def attempts(self) -> DataFrame:
+        return self.spark.read.schema(ATTEMPT_SCHEMA).parquet(f"{self.folder}/attempts")
 
-def _prepare(spark: SparkSession, results_dir: str) -> str:
-    spark.createDataFrame([], OUTCOME_SCHEMA).write.mode("append").parquet(results_dir)
-    waiting_dir = f"{results_dir.rstrip('/')}_waiting"
-    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(
-        f"{waiting_dir}/sequence=-1"
-    )
-    spark.createDataFrame([], "sequence long").write.mode("append").parquet(
-        f"{results_dir.rstrip('/')}_sequences"
-    )
-    return waiting_dir
+    def add_arrived(self, manifests: DataFrame) -> None:
+        manifests.write.mode("append").parquet(f"{self.folder}/arrived")
 
+    def new_attempt(self) -> str:
+        """An attempt ID of its own for every try, so what a broken-off one wrote is never published."""
+        last = self.attempts().agg(F.max("sequence")).first()[0]
+        attempt_id = str(uuid.uuid4())
+        row = [(0 if last is None else last + 1, attempt_id)]
+        self.spark.createDataFrame(row, ATTEMPT_SCHEMA).write.mode("append").parquet(f"{self.folder}/attempts")
+        return attempt_id
 
-def _claim_sequence(spark: SparkSession, results_dir: str) -> int:
-    """Claim the next load sequence: one more than the largest claimed so
-    far, recorded before the load writes anything, so a load that fails
-    part-way never reuses its number (loads of one results folder run one
-    at a time)."""
-    log = f"{results_dir.rstrip('/')}_sequences"
-    claimed = spark.read.schema("sequence long").parquet(log)
-    last = claimed.agg(F.max("sequence").alias("s")).first()["s"]
-    sequence = 0 if last is None else last + 1
-    spark.createDataFrame([(sequence,)], "sequence long").write.mode("append").parquet(log)
-    return sequence
 
+def _last_outcomes(store: Store, log: _Log) -> DataFrame:
+    """The newest finished ledger row of each run among the log's attempts."""
+    finished = store.ledger().filter(F.col("status").isin("completed", "failed"))
+    ours = finished.join(log.attempts(), "attempt_id")
+    counts = [c for c in load.RESULT_COLUMNS if c != "run_id"]
+    last = ours.groupBy("run_id").agg(F.max(F.struct("sequence", "attempt_id", *counts)).alias("last"))
+    return last.select("run_id", "last.*")
 
-def _load_batch(
-    spark: SparkSession,
-    arrived: DataFrame,
-    lake: LakeSource,
-    store: Store,
-    results_dir: str,
-    clock: datetime | None,
+
+def _completed(store: Store) -> DataFrame:
+    return store.ledger().filter(F.col("status") == F.lit("completed")).select("run_id").distinct()
+
+
+def _waiting(store: Store, log: _Log) -> DataFrame:
+    """Manifests worth another try: their last load failed as records were missing,
+    or broke off before it found anything."""
+    failed = _last_outcomes(store, log).filter(F.col("status") == F.lit("failed")).select("run_id", "attempt_id")
+    found = store.audits().groupBy("run_id", "attempt_id").agg(
+        F.bool_or(F.col("finding") == F.lit(load.NOT_LANDED)).alias("not_landed")
+    )
+    due = failed.join(found, ["run_id", "attempt_id"], "left").filter(F.coalesce("not_landed", F.lit(True)))
+    return log.arrived().join(due, "run_id", "left_semi")
+
+
+def load_arrived(
+    arrived: DataFrame | None, lake: LakeSource, store: Store, log_dir: str, clock: datetime | None = None
 ) -> None:
-    """Load newly arrived manifests together with the runs still waiting for
-    records; record every outcome and keep runs with unlanded keys waiting."""
-    sequence = _claim_sequence(spark, results_dir)
-    waiting_dir = f"{results_dir.rstrip('/')}_waiting"
-    waiting_all = spark.read.schema(WAITING_SCHEMA).parquet(waiting_dir)
-    newest = waiting_all.agg(F.max("sequence").alias("sequence"))
-    waiting = waiting_all.join(newest, "sequence", "left_semi").drop("sequence")
-    done = store.ledger().filter(F.col("status") == F.lit("completed")).select("run_id")
-    candidates = arrived.select(*MANIFEST_SCHEMA.fieldNames()).unionByName(waiting)
-    candidates = candidates.dropDuplicates(["run_id"])
-    todo = candidates.join(done, "run_id", "left_anti")
-    skipped = candidates.join(done, "run_id", "left_semi")
-    outcome = load.load_runs(
+    """Load manifests that just arrived and those still waiting for records.
+
+    Each micro-batch of ``stream_load_runs`` does this. Call it without manifests
+    to retry the waiting ones when none arrive for a while.
+    """
+    log = _Log(store.spark, log_dir)
+    log.create()
+    if arrived is None:
+        arrived = store.spark.createDataFrame([], MANIFEST_SCHEMA)
+    arrived = work_table(arrived.select(*MANIFEST_SCHEMA.fieldNames()).dropDuplicates(["run_id"]), "arrived")
+    log.add_arrived(arrived)
+    completed = _completed(store)
+    due = arrived.unionByName(_waiting(store, log)).dropDuplicates(["run_id"])
+    load.load_runs(
         store,
-        todo,
-        _current_lake(lake),
+        work_table(due.join(completed, "run_id", "left_anti"), "due"),
+        lake() if callable(lake) else lake,
         clock=clock,
-        with_missing=True,
-        claimants=skipped,
-        all_manifests=candidates,
-    )
-    outcome = work_table(outcome, "stream-outcome")
-    still_waiting = todo.join(
-        outcome.filter(F.col("missing_records") > 0).select("run_id"), "run_id", "left_semi"
-    )
-    still_waiting.write.parquet(f"{waiting_dir}/sequence={sequence}")
-    outcome.withColumn("sequence", F.lit(sequence).cast("long")).write.mode("append").parquet(
-        results_dir
+        attempt_id=log.new_attempt(),
+        claimants=arrived.join(completed, "run_id", "left_semi"),
     )
 
 
@@ -121,7 +120,7 @@ def stream_load_runs(
     manifests: DataFrame,
     lake: LakeSource,
     store: Store,
-    results_dir: str,
+    log_dir: str,
     checkpoint_dir: str,
     clock: datetime | None = None,
     available_now: bool = True,
@@ -129,36 +128,28 @@ def stream_load_runs(
     """Start loading runs from a manifest stream into ``store``.
 
     ``lake`` is the raw lake, or a function returning it as of now (use one
-    when records keep landing while the stream runs).
+    when records keep landing while the stream runs). ``log_dir`` keeps what
+    arrived and belongs to this stream alone, like its checkpoint.
     """
-    spark = manifests.sparkSession
-    _prepare(spark, results_dir)
+    _Log(manifests.sparkSession, log_dir).create()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _load_batch(spark, batch, lake, store, results_dir, clock)
+        load_arrived(batch, lake, store, log_dir, clock)
 
     writer = manifests.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def retry_waiting_runs(
-    spark: SparkSession,
-    lake: LakeSource,
-    store: Store,
-    results_dir: str,
-    clock: datetime | None = None,
-) -> None:
-    """Retry the runs still waiting for records without a new manifest, for
-    schedules where no manifest arrives for a while."""
-    _prepare(spark, results_dir)
-    empty = spark.createDataFrame([], MANIFEST_SCHEMA)
-    _load_batch(spark, empty, lake, store, results_dir, clock)
-
+def latest_outcomes(store: Store, log_dir: str) -> DataFrame:
+    """One row for each run that the stream processed, with its latest outcome.
 
-def latest_outcomes(spark: SparkSession, results_dir: str) -> DataFrame:
-    """One row per processed run: its latest outcome across micro-batches."""
-    latest = _outcomes(spark, results_dir).groupBy("run_id").agg(
-        F.max(F.struct("sequence", *[c for c in load.RESULT_COLUMNS if c != "run_id"])).alias("o")
-    )
-    return latest.select("run_id", *[F.col(f"o.{c}").alias(c) for c in load.RESULT_COLUMNS[1:]])
+    Refused runs have no ledger rows; they are told by their manifests. Runs that
+    were completed before they arrived are not the stream's.
+    """
+    log = _Log(store.spark, log_dir)
+    finished = _last_outcomes(store, log).select(*load.RESULT_COLUMNS)
+    refused = check_manifest(log.arrived()).select("run_id").distinct().join(_completed(store), "run_id", "left_anti")
+    names = {"run_id": F.col("run_id"), "status": F.lit("refused")}
+    columns = [names.get(c, F.lit(None)).cast(finished.schema[c].dataType).alias(c) for c in load.RESULT_COLUMNS]
+    return finished.unionByName(refused.select(*columns))
