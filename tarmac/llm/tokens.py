@@ -8,6 +8,7 @@ worker keeps the pieces it met in a table of fixed size.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -30,27 +31,29 @@ _NO_START = _SPACE.copy()
 _NO_START[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
-def _vocabulary(path: str) -> tiktoken.Encoding:
+def _vocabulary(path: str) -> tuple[tiktoken.Encoding, dict[bytes, int]]:
     """The vocabulary of a ``tokenizers`` JSON file, in which printable
-    characters stand for bytes: most for themselves, the rest for the others in order."""
+    characters stand for bytes: most for themselves, the rest for the others in order.
+    The second part are the tokens that are found in a text before it is split."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary, whole = content["model"]["vocab"], {t["content"].encode(): t["id"] for t in content["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items() if set(token) <= byte_of.keys()}
-    # Special tokens have no merges; their text stays ordinary text.
-    special = {b for b in ranks if b.startswith(b"<|") and b.endswith(b"|>")}
-    return tiktoken.Encoding(path, pat_str=SPLIT, special_tokens={}, mergeable_ranks={b: i for b, i in ranks.items() if b not in special})
+    merged = {b: i for b, i in ranks.items() if b not in whole}
+    return tiktoken.Encoding(path, pat_str=SPLIT, special_tokens={}, mergeable_ranks=merged), whole
 
 
 class Encoder:
     def __init__(self, path: str):
-        self.encoding = _vocabulary(path)
+        self.encoding, self.whole = _vocabulary(path)
+        self.whole_tokens = re.compile(b"|".join(map(re.escape, sorted(self.whole, key=len, reverse=True))) or b"(?!)")
         self.lengths = np.zeros(self.encoding.n_vocab, np.int64)
         for token in self.encoding.token_byte_values():
             self.lengths[self.encoding.encode_single_token(token)] = len(token)
-        kind = np.uint16 if self.encoding.n_vocab <= 1 << 16 else np.int32
+        kind = np.uint16 if max(self.encoding.n_vocab, *self.whole.values(), 0) < 1 << 16 else np.int32
         self.keys = np.zeros(SLOTS, np.uint64)
         self.counts = np.zeros(SLOTS, np.uint8)
         self.ids = np.zeros((SLOTS, WIDTH), kind)
@@ -72,7 +75,7 @@ class Encoder:
             begin, found = range(len(starts)), np.empty(0, np.int32)
         if not len(begin):
             return found, sizes
-        single = {i: self.encoding.encode_ordinary(data[starts[i] : ends[i]].tobytes().decode(errors="replace")) for i in begin}
+        single = {i: self._piece(data[starts[i] : ends[i]].tobytes()) for i in begin}
         for i, piece in single.items():
             sizes[i] = len(piece)
         out = np.empty(sizes.sum(), np.int32)
@@ -82,11 +85,23 @@ class Encoder:
         out[np.repeat(~own, sizes)] = [k for i in sorted(single) for k in single[i]]
         return out, sizes
 
+    def _piece(self, piece: bytes) -> list[int]:
+        if piece in self.whole:
+            return [self.whole[piece]]
+        return self.encoding.encode_ordinary(piece.decode(errors="replace"))
+
+    def _breaks(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the vocabulary starts anew: at each text, and at and behind each token found whole."""
+        spans = np.array([found.span() for found in self.whole_tokens.finditer(data)], np.int64).reshape(-1, 2)
+        inside = np.searchsorted(bounds, spans[:, 0], "right") == np.searchsorted(bounds, spans[:, 1], "left")
+        return np.union1d(bounds, spans[inside])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the place of each text's first id (and the end)."""
         data, bounds = text_buffer(texts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[bounds] = True
+        breaks = self._breaks(data, bounds)
+        cut[breaks] = True
         cut[1:-2] = cut[1:-2] | _SPACE[data[1:-1]] & ~_NO_START[data[2:]] & ~cut[2:-1]
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
@@ -97,7 +112,7 @@ class Encoder:
         _, at, which = np.unique(hashes[new], return_index=True, return_inverse=True)
         order = np.argsort(at)
         at, which = at[order], np.argsort(order)[which]
-        found, sizes = self._pieces(data, starts[new[at]], ends[new[at]], cut_only=~np.isin(starts[new[at]], bounds))
+        found, sizes = self._pieces(data, starts[new[at]], ends[new[at]], cut_only=~np.isin(starts[new[at]], breaks))
         rows, long = np.zeros((len(at), WIDTH), np.int32), []
         short = sizes <= WIDTH
         rows[(np.arange(WIDTH) < sizes[:, None]) & short[:, None]] = found[np.repeat(short, sizes)]

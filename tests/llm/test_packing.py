@@ -20,7 +20,6 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def reference(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -28,6 +27,7 @@ def test_ids_are_those_of_the_tokenizer(vocabulary, reference):
     rng = random.Random(3)
     parts = ["a", "don't", "é", " ", "  ", "\n", "\t", " ", "　", "Straße", "12", "<|endoftext|>", "x" * 40, "…"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(500)] + [None, ""]
+    texts += ["<|endoftext|>", "<|endoftext|><|endoftext|> b", "a <|endoftext|> b", "<|endo", "ftext|>"]
     encoder = Encoder(vocabulary)
     for _ in range(2):  # new pieces, then known ones
         ids, bounds = encoder.encode(pa.array(texts))
