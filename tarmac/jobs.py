@@ -29,7 +29,7 @@ from tarmac.plans import (
 )
 from tarmac.plans.normalize import FIELD_COLUMNS, Normalization
 from tarmac.session import shared_dir, use_utc
-from tarmac.sources import lake
+from tarmac.sources import lake, topics
 from tarmac.sources import manifests as manifest_files
 from tarmac.sources.store import Store
 from tarmac.sources.tables import Tables
@@ -159,13 +159,17 @@ def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine: every rejected record with reasons and payload."""
-    return outcomes.rejected_events(normalization(spark, tables_dir).classified)
+    """The quarantine: every rejected record with reasons and payload, written
+    to a new table in the shared folder and read back."""
+    rejected = outcomes.rejected_events(normalization(spark, tables_dir).classified)
+    path = f"{shared_dir(spark)}/tarmac-quarantine-{uuid.uuid4().hex}"
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per run and reject code."""
-    return outcomes.reject_reason_counts(rejected_events(spark, tables_dir))
+    return outcomes.reject_reason_counts(outcomes.rejected_events(normalization(spark, tables_dir).classified))
 
 
 def run_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -577,8 +581,12 @@ def build_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def republish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages that re-send every valid event, keyed by flight ID."""
-    return publishing.republish_messages(normalization(spark, tables_dir).classified)
+    """Re-send every valid event, keyed by flight ID, to a new topic kept as files
+    in the shared folder (``sources.topics.publish`` sends to a broker instead);
+    returns the messages as they are read from there."""
+    messages = publishing.republish_messages(normalization(spark, tables_dir).classified)
+    topic = f"{shared_dir(spark)}/tarmac-topic-{uuid.uuid4().hex}"
+    return topics.publish_files(messages, topic, "redrive").select(*messages.columns)
 
 
 def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

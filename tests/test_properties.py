@@ -3,6 +3,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tarmac.operators.ranking import positions
+from tests.test_normalize import faulty_feed
 
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(min_value=0, max_value=5)),
@@ -77,17 +78,14 @@ def test_ledger_fold_matches_a_model(spark, log):
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(order=st.permutations(list(range(24))), parts=st.integers(min_value=1, max_value=5))
+@given(order=st.permutations(faulty_feed()), parts=st.integers(min_value=1, max_value=5))
 def test_classification_ignores_arrival_order(spark, order, parts):
     from collections import Counter
 
     from tarmac.plans.normalize import Normalization
     from tests.feeds import SCAN_SCHEMA, scan_rows
-    from tests.test_normalize import dirty_batch_payloads
 
-    payloads = dirty_batch_payloads()
-    assert len(payloads) == 24
-    shuffled = [payloads[i] for i in order]
+    feed = faulty_feed()
 
     def outcome(rows):
         scan = spark.createDataFrame(scan_rows(rows), SCAN_SCHEMA).repartition(parts)
@@ -95,6 +93,7 @@ def test_classification_ignores_arrival_order(spark, order, parts):
         by_key = {k: text for _, k, text, _ in scan_rows(rows)}
         return Counter((by_key[d["raw_key"]], d["disposition"], d["reject_reason"]) for d in decisions)
 
-    baseline = outcome(payloads)
-    assert outcome(shuffled) == baseline
-    assert sum(1 for (_, d, _) in baseline.elements() if d == "valid") == 14
+    baseline = outcome([text for text, _, _ in feed])
+    assert outcome([text for text, _, _ in order]) == baseline
+    expected = Counter(disposition for _, disposition, _ in feed)
+    assert Counter(disposition for _, disposition, _ in baseline.elements()) == expected

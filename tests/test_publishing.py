@@ -1,8 +1,15 @@
-from datetime import datetime, timezone
+import uuid
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta, timezone
+
+import pytest
+from pyspark.sql import functions as F
 
 from tarmac.plans import manifests, publishing
 from tarmac.plans.normalize import Normalization
 from tarmac.schemas import BROKER_MESSAGE_SCHEMA, MANIFEST_SCHEMA
+from tarmac.session import shared_dir
+from tarmac.sources import topics
 from tests.feeds import RUN, SCAN_SCHEMA, TRIPS, only, payload, scan_rows, trip_events
 
 
@@ -56,3 +63,25 @@ def test_snapshot_lines_are_labelled_by_section(spark, data_dir):
     runs = {r["run_id"] for r in lines if r["section"] == "runs"}
     assert len(runs) == 12
     assert {r["run_id"] for r in lines} <= runs
+
+
+def test_topics_kept_as_files(spark):
+    folder = f"{shared_dir(spark)}/topic-{uuid.uuid4().hex}"
+    at = datetime(2026, 4, 2, 8, tzinfo=timezone.utc)
+    rows = [(f"F{i % 5}".encode(), b"\xff\x00 %d" % i, at + timedelta(seconds=-i), str(i)) for i in range(60)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, timestamp timestamp, run_id string")
+    first, second = messages.where("run_id < 30"), messages.where("run_id >= 30")
+    sent = topics.publish_files(first, folder, "redrive", partitions=3).collect()
+    assert sorted((bytes(r["value"]), r["run_id"]) for r in sent) == sorted((bytes(v), n) for _, v, _, n in rows if int(n) < 30)
+    broken = second.withColumn("value", F.when(F.col("run_id") == "45", F.raise_error(F.lit("disk on fire")).cast("binary")).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="disk on fire"):
+        topics.publish_files(broken, folder, "redrive", partitions=3)
+    assert topics.publish_files(second, folder, "redrive", partitions=3).count() == 30
+    kept = spark.read.schema(BROKER_MESSAGE_SCHEMA).parquet(folder).collect()
+    assert Counter((bytes(r["key"]), bytes(r["value"])) for r in kept) == Counter((k, v) for k, v, _, _ in rows)
+    offsets, homes = defaultdict(list), defaultdict(set)
+    for row in kept:
+        offsets[row["partition"]].append(row["offset"])
+        homes[bytes(row["key"])].add(row["partition"])
+    assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
+    assert all(len(found) == 1 for found in homes.values())
