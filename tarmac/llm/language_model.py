@@ -10,8 +10,9 @@ stand in contexts that came before, so each process remembers their costs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ PRIOR = np.float32(0.5)  # occurrences that the next shorter context's predictio
 RATE, BATCH = 0.02, 4096
 END = np.uint64(0x5BD1E995_9E3779B1)  # stands for the end of a text among word hashes
 TOKEN = np.dtype([("word", "<u8"), ("times", "<u4")])
-SCORED = "n_tokens long, n_known long, base_score double, score double"
+SCORED = "n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
 
 
 @dataclass
@@ -99,12 +100,14 @@ def counted(found: Contexts) -> tuple[Contexts, np.ndarray]:
     return found[first], np.bincount(which, minlength=len(first))
 
 
-class Tally:
-    """Counts the bits that follow in contexts. Most contexts come again, so the
-    occurrences of those that found room are added up before their bits are."""
+class Repeats:
+    """Adds up how often contexts occur before ``use`` gets them, as most come again.
 
-    def __init__(self) -> None:
-        self.counts = np.zeros((FIRST_SLOT[-1], 2), np.uint32)
+    Contexts that find no room are handed on with each call of ``add``, the others by ``end``.
+    """
+
+    def __init__(self, use: Callable[[Contexts, np.ndarray], None]) -> None:
+        self.use = use
         self.known, self.times = np.zeros(REMEMBERED, np.uint64), np.zeros(REMEMBERED, np.int64)
         self.contexts = Contexts(np.zeros(REMEMBERED, np.uint64), np.zeros(REMEMBERED, np.uint64))
 
@@ -117,21 +120,21 @@ class Tally:
         self.contexts.near[place[free]], self.contexts.word[place[free]] = found.near[free], found.word[free]
         fits = self.known[place] == keys
         np.add.at(self.times, place[fits], 1)
-        self._count(*counted(found[~fits]))
+        self.use(*counted(found[~fits]))
 
-    def total(self) -> np.ndarray:
-        """The counts of zeros and ones in each slot; ends the tally."""
+    def end(self) -> None:
         used = np.flatnonzero(self.known)
-        self._count(self.contexts[used], self.times[used])
-        return self.counts
+        self.use(self.contexts[used], self.times[used])
+
 
-    def _count(self, found: Contexts, times: np.ndarray) -> None:
-        flat = self.counts.reshape(-1)
-        for i in range(0, len(found), BLOCK):
-            some = times[i : i + BLOCK].astype(np.uint32)
-            for slots, _, bit in found[i : i + BLOCK].bits():
-                for own in slots:
-                    np.add.at(flat, 2 * own + bit, some)
+def count_bits(counts: np.ndarray, found: Contexts, times: np.ndarray) -> None:
+    """Add to ``counts`` the zeros and ones that follow in each slot."""
+    flat = counts.reshape(-1)
+    for i in range(0, len(found), BLOCK):
+        some = times[i : i + BLOCK].astype(np.uint32)
+        for slots, _, bit in found[i : i + BLOCK].bits():
+            for own in slots:
+                np.add.at(flat, 2 * own + bit, some)
 
 
 def _places(keys: np.ndarray) -> np.ndarray:
@@ -184,8 +187,14 @@ class Model:
         self.known[place[first]], self.cost[place[first]] = keys[first], fresh
         return out
 
+    def adapt(self, found: Contexts, times: np.ndarray) -> None:
+        """Learn from contexts in random order, batch after batch."""
+        order = np.random.default_rng(1).permutation(len(found))
+        for i in range(0, len(found), BATCH):
+            self.learn(found[order[i : i + BATCH]], times[order[i : i + BATCH]])
+
     def learn(self, found: Contexts, times: np.ndarray) -> None:
-        """Adapt weights and refinement to training contexts, batch after batch; each
+        """Adapt weights and refinement to a batch of training contexts; each
         prediction leaves out the occurrence that it predicts."""
         for slots, so_far, bit in found.bits():
             zeros, ones = self.seen(slots)
@@ -196,7 +205,8 @@ class Model:
             for order in range(ORDERS):
                 change = np.bincount(level, weight * (bit - chance) * inputs[order], LEVELS)
                 self.weights[order] += (RATE * change / used).astype(np.float32)
-            np.add.at(self.refined, (so_far, (chance * 31.999).astype(int), bit), times)
+            cell = (so_far * 32 + (chance * 31.999).astype(np.int64)) * 2 + bit
+            self.refined += np.bincount(cell, times, self.refined.size).reshape(self.refined.shape)
 
 
 def rounded(counts: np.ndarray) -> np.ndarray:
@@ -207,8 +217,8 @@ def rounded(counts: np.ndarray) -> np.ndarray:
 def fit_model(chunks: DataFrame) -> Model:
     """Count all training texts of the chunks, then learn mixing weights and refinement from all.
 
-    Every chunk adapts weights of its own. The model has their average, by the
-    chunks' bytes, and the sum of what the chunks saw for the refinement.
+    Every task adapts weights of its own. The model has their average, by the
+    tasks' bytes, and the sum of what the tasks saw for the refinement.
     """
 
     def training_texts(rows: pa.Scalar) -> pa.Array:
@@ -216,11 +226,13 @@ def fit_model(chunks: DataFrame) -> Model:
         return documents.filter(pc.invert(documents.column("held_out"))).column("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
+        counts = np.zeros((FIRST_SLOT[-1], 2), np.uint32)
+        repeats = Repeats(partial(count_bits, counts))
         for batch in batches:
             for rows in batch.column("rows"):
-                tally.add(contexts(training_texts(rows))[0])
-        parts = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in tally.total().reshape(SEGMENTS, -1)]
+                repeats.add(contexts(training_texts(rows))[0])
+        repeats.end()
+        parts = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in counts.reshape(SEGMENTS, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SEGMENTS), pa.int32()), pa.array(parts, pa.binary())], ["segment", "counts"])
 
     def add(rows: pa.Table) -> pa.Table:
@@ -238,11 +250,14 @@ def fit_model(chunks: DataFrame) -> Model:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = new_model(shared.value)
-        amounts = np.zeros(1 + model.weights.size + model.refined.size)
+        repeats, size = Repeats(model.adapt), 0
         for batch in batches:
             for rows in batch.column("rows"):
-                model, size = adapted(shared.value, training_texts(rows))
-                amounts += np.concatenate(([size], size * model.weights.ravel(), model.refined.ravel()))
+                found = contexts(training_texts(rows))[0]
+                repeats.add(found)
+                size += len(found)
+        repeats.end()
+        amounts = np.concatenate(([size], size * model.weights.ravel(), model.refined.ravel()))
         yield pa.RecordBatch.from_arrays([pa.array(range(len(amounts)), pa.int32()), pa.array(amounts)], ["place", "amount"])
 
     model = new_model(shared.value)
@@ -260,23 +275,14 @@ def new_model(counts: np.ndarray) -> Model:
     return Model(counts, np.tile(np.array(FIRST_WEIGHTS, np.float32)[:, None], LEVELS), np.zeros((256, 32, 2)))
 
 
-def adapted(counts: np.ndarray, texts: pa.Array) -> tuple[Model, int]:
-    """A model with these counts that has adapted to training texts, and their bytes."""
-    model = new_model(counts)
-    found, times = counted(contexts(texts)[0])
-    order = np.random.default_rng(1).permutation(len(found))
-    for i in range(0, len(found), BATCH):
-        model.learn(found[order[i : i + BATCH]], times[order[i : i + BATCH]])
-    return model, int(times.sum())
-
-
 def score_texts(documents: DataFrame) -> DataFrame:
     """Log10 probabilities of whole texts, learnt from those not ``held_out``.
 
     ``documents`` has ``doc_id``, ``text`` and ``held_out``. Adds ``n_tokens`` (words
     between white space, and the end), ``n_known`` (tokens that the training texts
     have), ``train_tokens``, ``base_score`` (by the tokens' frequencies, with one
-    added to each) and ``score`` (by the mixing model). A-Z count as a-z. A null
+    added to each), ``score`` (by the mixing model) and the ``bits_per_byte`` that this
+    makes (null without text). A-Z count as a-z. A null
     text is empty. Repeated rows count and are scored each for itself.
     """
     spark = documents.sparkSession
@@ -320,8 +326,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
             "base_score": sums(base),
             "score": np.bincount(text, model.value.costs(found), batch.num_rows),
         }
-        names = [*batch.schema.names, *columns]
-        return pa.table([*batch.columns, *map(pa.array, columns.values())], names).drop_columns(["text"])
+        size = np.bincount(text, minlength=batch.num_rows)
+        bits = columns["score"] / -np.log10(2) / np.maximum(size, 1)
+        names = [*batch.schema.names, *columns, "bits_per_byte"]
+        values = [*map(pa.array, columns.values()), pa.array(bits, mask=size == 0)]
+        return pa.table([*batch.columns, *values], names).drop_columns(["text"])
 
     schema = added(documents.select("doc_id", "held_out"), SCORED)
     return with_answers(chunks, answers, score, schema).withColumn("train_tokens", F.lit(total).cast("long"))
