@@ -151,7 +151,8 @@ class Model:
 
     def seen(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Zeros and ones that followed, by predictor."""
-        return AMOUNTS[self.counts[:, 0][slots]], AMOUNTS[self.counts[:, 1][slots]]
+        both = self.counts.view("<u2").ravel().take(slots)  # one look into the large table for two counts
+        return AMOUNTS.take(both & 255), AMOUNTS.take(both >> 8)
 
     def mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The predictions in the logistic domain, the set of weights used, the mixed probability."""
@@ -202,8 +203,9 @@ class Model:
             inputs, level, chance = self.mix(zeros.astype(np.float32), ones.astype(np.float32))
             weight = np.minimum(times, 50)
             used = np.maximum(1, np.bincount(level, weight, LEVELS))
+            error = weight * (bit - chance)
             for order in range(ORDERS):
-                change = np.bincount(level, weight * (bit - chance) * inputs[order], LEVELS)
+                change = np.bincount(level, error * inputs[order], LEVELS)
                 self.weights[order] += (RATE * change / used).astype(np.float32)
             cell = (so_far * 32 + (chance * 31.999).astype(np.int64)) * 2 + bit
             self.refined += np.bincount(cell, times, self.refined.size).reshape(self.refined.shape)
