@@ -24,6 +24,7 @@ SAMPLE = 4000  # labelled texts of each class that fit the model
 LEAST_TEXTS = 5  # a feature stands in at least so many of them,
 LEAST_Z = 4.0  # and in more of the toxic than of the clean ones, by so many deviations
 STEPS, RATE, SHRINK = 400, 0.1, 1e-5
+FOLDS, MOST_WRONG = 3, 0.002  # share of clean texts that may pass for toxic, judged by models that did not see them
 
 
 def features(words: Words) -> np.ndarray:
@@ -42,6 +43,7 @@ def features(words: Words) -> np.ndarray:
 class Model:
     weights: np.ndarray  # of features; the first stays 0
     thresholds: np.ndarray  # ascending, one for each grade above 0
+    level: float = 0.5  # from which chance of a grade above 0 a text is toxic
 
     def above(self, sums: np.ndarray) -> np.ndarray:
         """Probability that a text's grade is at least 1, 2, ..."""
@@ -54,6 +56,11 @@ class Model:
         keys, times = np.unique(text * SPACE + found[word, column], return_counts=True)
         return np.bincount(keys // SPACE, self.weights[keys % SPACE] * damped(times), len(words.first) - 1)
 
+    def sum_of(self, found: np.ndarray) -> float:
+        """The sum for one text, given as feature numbers."""
+        kinds, times = np.unique(found[self.weights[found] != 0], return_counts=True)
+        return float((self.weights[kinds] * damped(times)).sum())
+
 
 def damped(times: np.ndarray) -> np.ndarray:
     """What a feature counts when it stands in a text so many times."""
@@ -72,7 +79,8 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     """Fit grades 0 (clean), 1 and 2 on at most about ``sample`` texts of each class.
 
     ``labels`` only tell toxic texts (1) from clean ones (0). Of the toxic texts,
-    the half with more toxic features is grade 2. Labels that are
+    the half with more toxic features is grade 2: graver only in the sense that
+    more of the text is toxic. Labels that are
     null, repeated or contradict each other count once for each different value.
     Without texts of both classes nothing is toxic.
     """
@@ -84,9 +92,23 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     model = Model(np.zeros(SPACE, np.float32), np.array([20.0, 40.0]))
     if toxic.all() or not toxic.any():
         return model
+    found = [np.frombuffer(row.found, "<u4") for row in texts]
+    # How sure the model must be is judged by texts that it was not fitted to.
+    fold, chances = np.arange(len(texts)) % FOLDS, np.zeros(len(texts))
+    for own in (fold == k for k in range(FOLDS)):
+        if toxic[~own].any() and not toxic[~own].all():
+            part = _fitted([x for x, left_out in zip(found, own) if not left_out], toxic[~own])
+            chances[own] = part.above(np.array([part.sum_of(x) for x, left_out in zip(found, own) if left_out]))[:, 0]
+    model = _fitted(found, toxic)
+    model.level = max(0.5, float(np.quantile(chances[~toxic], 1 - MOST_WRONG)))
+    return model
+
+
+def _fitted(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
+    """Choose features of texts, given as feature numbers, and fit their weights."""
     counts = np.zeros((2, SPACE), np.int32)
-    for row in texts:
-        counts[row.toxic, np.unique(np.frombuffer(row.found, "<u4"))] += 1
+    for found, is_toxic in zip(texts, toxic.astype(int)):
+        counts[is_toxic, np.unique(found)] += 1
     n = np.array([(~toxic).sum(), toxic.sum()])
     share, both = counts / n[:, None], counts.sum(axis=0)
     pooled = (both + 1) / (n.sum() + 2)
@@ -95,16 +117,16 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     chosen[0] = False
     column = np.cumsum(chosen) - 1
     entries = []
-    for i, row in enumerate(texts):
-        found = np.frombuffer(row.found, "<u4")
+    for i, found in enumerate(texts):
         kinds, times = np.unique(column[found[chosen[found]]], return_counts=True)
         entries.append((np.full(len(kinds), i), kinds, damped(times)))
     row, kind, times = (np.concatenate(x) for x in zip(*entries))
     amount = np.bincount(row, times, len(texts))
     grade = toxic * (1 + (amount > np.median(amount[toxic])))
     weights, thresholds = _fit(row, kind, times, grade, chosen.sum())
+    model = Model(np.zeros(SPACE, np.float32), thresholds)
     model.weights[chosen] = weights
-    return Model(model.weights, thresholds)
+    return model
 
 
 def _fit(row: np.ndarray, kind: np.ndarray, times: np.ndarray, grade: np.ndarray, n_kinds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +152,8 @@ def _fit(row: np.ndarray, kind: np.ndarray, times: np.ndarray, grade: np.ndarray
 
 def grade_toxicity(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """The documents with ``severity``, the expected grade from 0 to 2, and
-    ``toxic``, whether the grade is likelier above 0 than 0.
+    ``toxic``, whether the grade is likelier above 0 than 0, and by enough to
+    spare clean texts.
 
     Null and empty texts have severity 0 and are not toxic. Columns of these
     names are replaced.
@@ -142,7 +165,7 @@ def grade_toxicity(documents: DataFrame, model: Model, text: str = "text") -> Da
         for batch in slices(batches, text):
             words = find_words(batch.column(text), ALPHANUMERIC)
             above = shared.value.above(shared.value.sums(words)) * (np.diff(words.first) > 0)[:, None]
-            yield with_columns(batch, severity=pa.array(above.sum(axis=1)), toxic=pa.array(above[:, 0] > 0.5))
+            yield with_columns(batch, severity=pa.array(above.sum(axis=1)), toxic=pa.array(above[:, 0] > shared.value.level))
 
     return documents.mapInArrow(run, added(documents, "severity double, toxic boolean"))
 
