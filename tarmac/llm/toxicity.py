@@ -24,7 +24,7 @@ SAMPLE = 4000  # labelled texts of each class that fit the model
 LEAST_TEXTS = 5  # a feature stands in at least so many of them,
 LEAST_Z = 4.0  # and in more of the toxic than of the clean ones, by so many deviations
 STEPS, RATE, SHRINK = 400, 0.1, 1e-5
-FOLDS, MOST_WRONG = 3, 0.002  # share of clean texts that may pass for toxic, judged by models that did not see them
+FOLDS = 3
 
 
 def features(words: Words) -> np.ndarray:
@@ -93,14 +93,17 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     if toxic.all() or not toxic.any():
         return model
     found = [np.frombuffer(row.found, "<u4") for row in texts]
-    # How sure the model must be is judged by texts that it was not fitted to.
+    # How sure the model must be: the level with the fewest mistakes on texts left out of the fit.
     fold, chances = np.arange(len(texts)) % FOLDS, np.zeros(len(texts))
     for own in (fold == k for k in range(FOLDS)):
         if toxic[~own].any() and not toxic[~own].all():
             part = _fitted([x for x, left_out in zip(found, own) if not left_out], toxic[~own])
             chances[own] = part.above(np.array([part.sum_of(x) for x, left_out in zip(found, own) if left_out]))[:, 0]
     model = _fitted(found, toxic)
-    model.level = max(0.5, float(np.quantile(chances[~toxic], 1 - MOST_WRONG)))
+    levels = np.unique(np.append(chances[chances > 0.5], 0.5))
+    missed = np.searchsorted(np.sort(chances[toxic]), levels, "right")
+    wrong = (~toxic).sum() - np.searchsorted(np.sort(chances[~toxic]), levels, "right")
+    model.level = float(levels[np.argmin(missed + wrong)])
     return model
 
 
