@@ -48,6 +48,18 @@ def bucket_count(chunks: DataFrame) -> int:
     return max(LEAST_BUCKETS, chunks.count() // CHUNKS_A_BUCKET)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Values as all their first bytes, all their second and so on, compressed; sorted
+    or small numbers take little room so."""
+    data = np.ascontiguousarray(values.view("u1").reshape(len(values), -1).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: np.dtype) -> np.ndarray:
+    parts = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), "u1")
+    return np.ascontiguousarray(parts.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 class Questions:
     """What one chunk asks, in the order of the buckets that answer."""
 
@@ -56,33 +68,38 @@ class Questions:
         self.order = np.argsort(number, kind="stable")
         self.bounds = np.concatenate(([0], np.cumsum(np.bincount(number, minlength=buckets))))
 
-    def rows(self, chunk: int, values: np.ndarray) -> pa.RecordBatch:
+    def rows(self, chunk: int, values: np.ndarray, tight: bool = False) -> pa.RecordBatch:
+        """``tight`` is for values that compress well; the answers must be asked for and read likewise."""
         values = values[self.order]
         full = np.flatnonzero(np.diff(self.bounds))
-        data = [values[self.bounds[b] : self.bounds[b + 1]].tobytes() for b in full]
+        write = packed if tight else np.ndarray.tobytes
+        data = [write(values[self.bounds[b] : self.bounds[b + 1]]) for b in full]
         return pa.RecordBatch.from_arrays(
             [pa.array(full, pa.int32()), pa.array(np.full(len(full), chunk), pa.int64()), pa.array(data, pa.binary())],
             ["bucket", "chunk", "data"],
         )
 
-    def answers(self, rows: pa.Table, kind: type) -> np.ndarray:
+    def answers(self, rows: pa.Table, kind: type, tight: bool = False) -> np.ndarray:
         """The buckets' answers in the order of the questions."""
+        read = unpacked if tight else np.frombuffer
         out = np.zeros(len(self.order), kind)
         for bucket, data in zip(rows["bucket"].to_pylist(), rows["data"].to_pylist()):
-            out[self.order[self.bounds[bucket] : self.bounds[bucket + 1]]] = np.frombuffer(data, kind)
+            out[self.order[self.bounds[bucket] : self.bounds[bucket + 1]]] = read(data, kind)
         return out
 
 
-def answered(asked: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], tuple[np.ndarray, int, int]]) -> DataFrame:
+def answered(
+    asked: DataFrame, kind: np.dtype, answer: Callable[[np.ndarray], tuple[np.ndarray, int, int]], tight: bool = False
+) -> DataFrame:
     """Saved answers to rows of ``ASKED``. ``answer`` gets all values of a bucket
     and returns one answer for each, and two numbers that callers may sum up."""
 
     def run(rows: pa.Table) -> pa.Table:
-        data = rows["data"].to_pylist()
-        values = np.frombuffer(b"".join(data), kind)
-        out, kinds, total = answer(values)
-        bounds = np.cumsum([0, *(len(x) // np.dtype(kind).itemsize for x in data)])
-        parts = [out[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+        read, write = (unpacked, packed) if tight else (np.frombuffer, np.ndarray.tobytes)
+        data = [read(x, kind) for x in rows["data"].to_pylist()]
+        out, kinds, total = answer(np.concatenate(data))
+        bounds = np.cumsum([0, *map(len, data)])
+        parts = [write(out[a:b]) for a, b in zip(bounds, bounds[1:])]
         first = lambda n: pa.array([n] + [0] * (len(data) - 1), pa.int64())
         columns = [rows["chunk"], rows["bucket"], pa.array(parts, pa.binary()), first(kinds), first(total)]
         return pa.table(columns, ["chunk", "bucket", "data", "kinds", "total"])

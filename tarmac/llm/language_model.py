@@ -263,14 +263,15 @@ def new_model(counts: np.ndarray) -> Model:
 
 def runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each word a hash of the two before it in its text, and a number that
-    holds 40 bits of this, 16 of the word, and 8 that are free."""
+    holds 32 bits of this, 16 of the word, and 8 that are free. The corpus makes
+    buckets more, not larger, so these bits tell a bucket's runs apart at any size."""
     before = np.zeros((2, len(words.hashes)), np.uint64)
     place = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
     for k in (1, 2):
         before[k - 1, k:] = words.hashes[:-k]
         before[k - 1, place < k] = 0
     context = mixed(before[0] * np.uint64(3) + before[1])
-    return context, context >> np.uint64(24) << np.uint64(24) | words.hashes >> np.uint64(48) << np.uint64(8)
+    return context, context >> np.uint64(32) << np.uint64(24) | words.hashes >> np.uint64(48) << np.uint64(8)
 
 
 def followers(values: np.ndarray) -> tuple[np.ndarray, int, int]:
@@ -324,7 +325,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
                 values = np.empty(len(kinds), TOKEN)
                 values["word"] = kinds
                 values["times"] = np.bincount(which, np.append(np.repeat(learnt, np.diff(words.first)), learnt.sum()), len(kinds))
-                yield Questions(kinds, buckets).rows(chunk, values)
+                yield Questions(kinds, buckets).rows(chunk, values, tight=True)
 
     def count(values: np.ndarray) -> tuple[np.ndarray, int, int]:
         kinds, which = np.unique(values["word"], return_inverse=True)
@@ -340,18 +341,18 @@ def score_texts(documents: DataFrame) -> DataFrame:
                 context, run = runs(words)
                 kinds, first, which = np.unique(run, return_index=True, return_inverse=True)
                 values = kinds | rounded(np.bincount(which, learnt, len(kinds)))
-                yield Questions(context[first] << np.uint64(32), buckets).rows(chunk, values)
+                yield Questions(context[first] << np.uint64(32), buckets).rows(chunk, values, tight=True)
 
-    answers = answered(chunks.mapInArrow(ask, ASKED), TOKEN, count)
+    answers = answered(chunks.mapInArrow(ask, ASKED), TOKEN, count, tight=True)
     kinds, total = answers.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
-    followed = answered(chunks.mapInArrow(ask_runs, ASKED), np.dtype("<u8"), followers)
+    followed = answered(chunks.mapInArrow(ask_runs, ASKED), np.dtype("<u8"), followers, tight=True)
     answers = answers.unionByName(followed.withColumn("bucket", F.col("bucket") + buckets))
     model = spark.sparkContext.broadcast(fit_model(chunks))
 
     def score(chunk: int, batch: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         words, own, which = tokens(batch)
         of_words = pc.less(answers["bucket"], buckets)
-        times = Questions(own, buckets).answers(answers.filter(of_words), np.int64)[which]
+        times = Questions(own, buckets).answers(answers.filter(of_words), np.int64, tight=True)[which]
         base = np.log10((times + 1) / (total + kinds + 1))
         sums = lambda x: np.diff(np.concatenate(([0], np.cumsum(x[:-1])))[words.first]) + x[-1]
 
@@ -371,7 +372,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         _, first, place = np.unique(run, return_index=True, return_inverse=True)
         followed = answers.filter(pc.invert(of_words))
         followed = followed.set_column(1, "bucket", pc.subtract(followed["bucket"], buckets))
-        found = Questions(context[first] << np.uint64(32), buckets).answers(followed, FOLLOWED)["seen"][place]
+        found = Questions(context[first] << np.uint64(32), buckets).answers(followed, FOLLOWED, tight=True)["seen"][place]
         seen, all_seen, different = AMOUNTS[found].astype(float).T
         different -= itself & (seen == 1)
         longer = backed_off(np.maximum(seen - itself, 0), np.maximum(all_seen - itself, 0), different, share, chance)

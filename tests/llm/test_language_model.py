@@ -39,12 +39,13 @@ def test_base_agrees_with_brute_force_and_the_model_predicts_new_texts(spark, da
 def test_texts_that_occur_twice_are_more_likely(spark):
     # Made-up words in random order, so that nothing but its copy makes a text likely.
     draw = random.Random(5)
-    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(60)) for _ in range(200)]
+    texts = [" ".join(f"w{draw.randrange(100, 400)}" for _ in range(60)) for _ in range(200)]
     rows = [(i, texts[i % 200], i in (3, 210)) for i in range(220)]
     score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
     copied = {i for i in score if i % 200 < 20 and i not in (10, 210)}  # the one copy of text 10 is held out
-    assert min(score[i] for i in copied) > max(score[i] for i in score if i not in copied and i != 210)
-    assert score[210] > max(score[i] for i in range(20, 200))
+    once = {i for i in score if i not in copied and i != 210}
+    assert min(score[i] for i in copied - {3, 203}) > max(score[i] for i in once)
+    assert min(score[3], score[210]) > max(score[i] for i in once)  # new texts whose copies the model has learnt
 
 
 def test_followers_agree_with_brute_force():
