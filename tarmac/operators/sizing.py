@@ -17,3 +17,12 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """
     rows = frame.limit(max_rows + 1).count()
     return F.broadcast(frame) if rows <= max_rows else frame
+
+
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark a join side to be joined by sorting, whatever its size is taken to be.
+
+    Spark judges a table by its files. The rows of an exploded array can be a
+    hundred times larger, and a broadcast must fit the driver's memory whole.
+    """
+    return frame.hint("merge")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tarmac.functions import parse_instant
 from tarmac.operators.ranking import positions
-from tarmac.operators.sizing import broadcast_if_small
+from tarmac.operators.sizing import broadcast_if_small, never_broadcast
 from tarmac.plans.ingest import first_landings
 from tarmac.plans.manifests import manifest_entries
 from tarmac.schemas import EVENT_TYPES
@@ -216,7 +216,7 @@ def capped_raw_events(manifests: DataFrame, raw_events: DataFrame, k: int = 500)
     their position and raw event type. The cap is the feature of this view;
     use :func:`raw_event_warnings` for what it leaves out."""
     entries = manifest_entries(manifests).filter(F.col("position") <= F.lit(k))
-    return entries.join(raw_events.select("raw_key", "event_type"), "raw_key").select(
+    return never_broadcast(entries).join(raw_events.select("raw_key", "event_type"), "raw_key").select(
         "run_id", "position", "raw_key", "event_type"
     )
 
@@ -231,7 +231,7 @@ def raw_event_warnings(manifests: DataFrame, lake: DataFrame, k: int = 500) -> D
     )
     entries = manifest_entries(manifests).filter(F.col("position") <= F.lit(k))
     unlanded = (
-        entries.join(lake.select("raw_key"), "raw_key", "left_anti")
+        never_broadcast(entries).join(lake.select("raw_key"), "raw_key", "left_anti")
         .groupBy("run_id")
         .agg(F.count_distinct("raw_key").alias("n"))
         .select(
@@ -252,7 +252,7 @@ def event_distribution(manifests: DataFrame, raw_events: DataFrame) -> DataFrame
     listed = manifests.select("run_id", F.explode("raw_keys").alias("raw_key")).dropDuplicates(
         ["run_id", "raw_key"]
     )
-    matched = listed.join(
+    matched = never_broadcast(listed).join(
         raw_events.select(
             "raw_key", F.col("run_id").alias("_member_run_id"), "event_type"
         ),
