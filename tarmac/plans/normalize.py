@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import clean_text, parse_instant, sha256_hex, whole_match
+from tarmac.operators.sizing import never_broadcast
 from tarmac.schemas import CORRUPT_COLUMN, EVENT_FIELDS, EVENT_TYPES, PAYLOAD_SCHEMA
 from tarmac.sources.worktables import work_table
 
@@ -331,7 +332,7 @@ class Normalization:
         """One narrow row per record: run_id, raw_key, event_id,
         ``disposition`` (valid, duplicate or rejected) and ``reject_reason``."""
         kept = self.kept_keys.select("run_id", "raw_key", F.lit(True).alias("_kept"))
-        joined = self.screened.join(kept, ["run_id", "raw_key"], "left")
+        joined = self.screened.join(never_broadcast(kept), ["run_id", "raw_key"], "left")
         disposition = (
             F.when(~F.col("accepted"), F.lit("rejected"))
             .when(F.col("_kept").isNotNull(), F.lit("valid"))
@@ -350,7 +351,8 @@ class Normalization:
         Payloads come from the scan; the record table has none."""
         decided = self.decisions.drop("event_id")
         payloads = self.scan.select("run_id", "raw_key", *PAYLOAD_COLUMNS)
-        return self.records.join(decided, ["run_id", "raw_key"]).join(payloads, ["run_id", "raw_key"])
+        outcomes = self.records.join(never_broadcast(decided), ["run_id", "raw_key"])
+        return outcomes.join(never_broadcast(payloads), ["run_id", "raw_key"])
 
     @cached_property
     def events(self) -> DataFrame:
@@ -358,7 +360,7 @@ class Normalization:
         valid = self.decisions.filter(F.col("disposition") == F.lit("valid")).select(
             "run_id", "raw_key"
         )
-        events = self.records.join(valid, ["run_id", "raw_key"], "left_semi").select(
+        events = self.records.join(never_broadcast(valid), ["run_id", "raw_key"], "left_semi").select(
             "run_id",
             "raw_key",
             "event_id",

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 import pytest
 
 from tarmac.plans import manifests, reports
+from tarmac.plans.normalize import Normalization
 from tarmac.schemas import ENVELOPE_SCHEMA, MANIFEST_SCHEMA
 from tests.feeds import RUN, payload, trip_events
 
@@ -30,6 +31,9 @@ QUERIES = {
     "event_distribution": lambda m, lake: reports.event_distribution(m, reports.browse_raw_events(lake)),
     "capped_raw_events": lambda m, lake: reports.capped_raw_events(m, reports.browse_raw_events(lake)),
     "raw_event_warnings": reports.raw_event_warnings,
+    "decisions": lambda m, lake: Normalization(manifests.scan_run_records(m, lake)).decisions,
+    "classified": lambda m, lake: Normalization(manifests.scan_run_records(m, lake)).classified,
+    "events": lambda m, lake: Normalization(manifests.scan_run_records(m, lake)).events,
 }
 
 
