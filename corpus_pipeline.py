@@ -63,8 +63,8 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token sequences, a row for each document piece in them, by the vocabulary in ``TOKENIZER_DIR``."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=False)
+    """Token sequences with their ids, a row for each document piece in them, by the vocabulary in ``TOKENIZER_DIR``."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [

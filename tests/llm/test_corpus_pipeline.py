@@ -1,3 +1,8 @@
+import os
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tarmac.llm.near_duplicates import near_duplicates
 
@@ -20,3 +25,13 @@ def test_one_of_each_group_stays_when_files_are_split_anew_after_the_search(spar
     finally:
         spark.conf.set(setting, before)
     assert sorted(row.text for row in kept) == sorted(texts)
+
+
+def test_packed_sequences_hold_the_token_ids(spark):
+    texts = ["a short text", "another one, somewhat longer", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {row.doc_id: row for row in corpus_pipeline.pack_tokens(spark, docs, "").collect()}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        expected = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        assert np.frombuffer(rows[i].ids, "<u4").tolist() == expected
