@@ -34,6 +34,7 @@ def test_many_exceptions_give_the_same_result(scan, monkeypatch):
     expected, rejected = outcomes_of(few), {tuple(r) for r in few.rejected.collect()}
     assert {d for _, d, _ in expected} == {"valid", "duplicate", "rejected"} and len(rejected) == 4
     monkeypatch.setattr(normalize, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(normalize, "MAX_EXCEPTIONS", 0)
     monkeypatch.setattr(normalize, "MAX_HASHES", 0)
     many = Normalization(scan)
     assert outcomes_of(many) == expected
