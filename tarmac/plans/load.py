@@ -89,7 +89,7 @@ def stage_runs(manifests: DataFrame, lake: DataFrame, clock: datetime) -> tuple[
         flights=work_table(state.flight_state(norm.events), "flights"),
         delays=state.delay_observations(norm.events),
         passengers=work_table(state.passenger_checkins(norm.events), "passengers"),
-        rejected=work_table(outcomes.rejected_events(norm.rejected), "quarantine").withColumn(
+        rejected=outcomes.rejected_events(norm.rejected).withColumn(
             "rejected_at", F.lit(clock).cast("timestamp")
         ),
     )

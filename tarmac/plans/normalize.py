@@ -51,7 +51,7 @@ NATURAL_KEY = ["run_id", "event_type", "flight_id", "event_at", "pax_id"]
 # Most hashes (one long each) that are broadcast, half for each kind of copy, to find their records.
 MAX_HASHES = 3_000_000
 # Most exceptions of one kind (some 350 bytes each) that are broadcast.
-MAX_EXCEPTIONS = 300_000
+MAX_EXCEPTIONS = 3 * DEFAULT_BROADCAST_ROWS
 
 
 def parse_events(scan: DataFrame) -> DataFrame:
@@ -139,8 +139,8 @@ def _salted(key: Column, takes_part: Column) -> tuple[Column, Column]:
     return kind, F.when(takes_part, key).otherwise(F.col("raw_key"))
 
 
-# Columns of the classification decisions and of clean events; everything else
-# (payload, untyped text) stays in the record table until a job asks for it.
+# Columns of the classification decisions and of clean events; the untyped text stays
+# in the record table until a job asks for it.
 DECISION_COLUMNS = [
     "run_id",
     "raw_key",
@@ -171,10 +171,10 @@ class Normalization:
     and checked against the row rules once (``records``); when ``persist``
     is true that frame is written as a work table in the shared folder so
     the stages below re-read it column-pruned instead of parsing again.
-    The decisions are then made on narrow frames (``decisions``), and the
-    payloads are joined back only for the jobs that need them (``classified``,
-    ``rejected``). With ``shared`` the decisions and events are written too,
-    for jobs that read them several times.
+    The decisions are then made on narrow frames (``decisions``). Payloads lie in the
+    record table too, so the lake is not read and moved again for the jobs that need
+    them (``classified``, ``rejected``). With ``shared`` the decisions, events and
+    rejected records are written too, for jobs that read them several times.
     """
 
     def __init__(self, scan: DataFrame, persist: bool = True, shared: bool = False):
@@ -194,7 +194,7 @@ class Normalization:
             F.unhex(sha256_hex(F.col("payload"))).alias("payload_sha256"),
         )
         records = checked.select(
-            *[c for c in checked.columns if c not in ("pax_id", *PAYLOAD_COLUMNS)],
+            *[c for c in checked.columns if c != "pax_id"],
             # a booking ID only means something on a check-in
             F.when(F.col("event_type") == F.lit("passenger_checkin"), F.col("pax_id")).alias(
                 "pax_id"
@@ -244,7 +244,7 @@ class Normalization:
 
     @cached_property
     def parent_checked(self) -> DataFrame:
-        """Decision columns of every record plus ``parent_ok``: the record is
+        """Decision and payload columns of every record plus ``parent_ok``: the record is
         row-valid, its flight has a parent and it agrees with the parent on
         route, departure instant and flight number."""
         stated = self.records.filter("row_valid").select("run_id", "flight_id", *AGREED_COLUMNS).distinct()
@@ -259,9 +259,10 @@ class Normalization:
             F.lit(True).alias("_stray"),
         )
         kind, key = _salted(F.col("flight_id"), F.col("row_valid"))
-        rows = self.records.select(*DECISION_COLUMNS, kind.alias("_pkind"), key.alias("_pkey"))
+        columns = [*DECISION_COLUMNS, *PAYLOAD_COLUMNS]
+        rows = self.records.select(*columns, kind.alias("_pkind"), key.alias("_pkey"))
         return rows.join(strays, ["run_id", "_pkind", "_pkey", *AGREED_COLUMNS], "left").select(
-            *DECISION_COLUMNS, (F.col("row_valid") & F.col("_stray").isNull()).alias("parent_ok")
+            *columns, (F.col("row_valid") & F.col("_stray").isNull()).alias("parent_ok")
         )
 
     @cached_property
@@ -288,7 +289,7 @@ class Normalization:
 
     @cached_property
     def screened(self) -> DataFrame:
-        """Decision columns with ``reject_reason`` (first failing stage only)
+        """``parent_checked`` with ``reject_reason`` (first failing stage only)
         and ``accepted`` for the rest."""
         is_checkin = F.col("parent_ok") & (F.col("event_type") == F.lit("passenger_checkin"))
         kind, key = _salted(F.col("pax_id"), is_checkin)
@@ -378,24 +379,19 @@ class Normalization:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Every record's full columns with its disposition and reject reason.
-        Payloads come from the scan; the record table has none."""
+        """Every record's full columns with its disposition and reject reason."""
         decided = self.decisions.drop("event_id")
-        payloads = self.scan.select("run_id", "raw_key", *PAYLOAD_COLUMNS)
-        outcomes = self.records.join(never_broadcast(decided), ["run_id", "raw_key"])
-        return outcomes.join(never_broadcast(payloads), ["run_id", "raw_key"])
+        return self.records.join(never_broadcast(decided), ["run_id", "raw_key"])
 
     @cached_property
     def rejected(self) -> DataFrame:
         """Every rejected record with its reason and payload."""
-        rejected = self.decisions.filter(F.col("disposition") == F.lit("rejected"))
-        payloads = self.scan.select("run_id", "raw_key", *PAYLOAD_COLUMNS)
-        if self.persist:
+        rejected = self.screened.filter("NOT accepted").select(
+            "run_id", "raw_key", "event_id", F.lit("rejected").alias("disposition"), "reject_reason", *PAYLOAD_COLUMNS
+        )
+        if self.shared:
             rejected = work_table(rejected, "rejected")
-            if rejected.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS:
-                # only these payloads are read on, so the others are not moved
-                payloads = payloads.join(F.broadcast(rejected.select("raw_key")), "raw_key", "left_semi")
-        return rejected.join(never_broadcast(payloads), ["run_id", "raw_key"])
+        return rejected
 
     @cached_property
     def events(self) -> DataFrame:

@@ -16,7 +16,8 @@ def flight_state(events: DataFrame) -> DataFrame:
     (event_at, event_id); gate changes and check-ins never move the status or
     version. The gate is taken from the latest event of any type carrying
     one. One aggregate per (run, flight): both picks are partial maxima, so
-    arrival order never matters and a busy flight is combined map-side.
+    arrival order never matters and a busy flight is combined map-side. Events
+    that neither pick can take, such as most check-ins, are left out before it.
     """
     is_state = F.col("event_type").isin(STATE_EVENT_TYPES)
     state = F.max(
@@ -37,7 +38,8 @@ def flight_state(events: DataFrame) -> DataFrame:
     gate = F.max(
         F.when(F.col("gate").isNotNull(), F.struct("event_at", "event_id", "gate"))
     ).alias("g")
-    picked = events.groupBy("run_id", "flight_id").agg(state, gate).filter(F.col("s").isNotNull())
+    telling = events.filter(is_state | F.col("gate").isNotNull())
+    picked = telling.groupBy("run_id", "flight_id").agg(state, gate).filter(F.col("s").isNotNull())
     departed = F.col("s.event_type") == F.lit("flight_departed")
     status = (
         F.when(departed, F.lit("departed"))

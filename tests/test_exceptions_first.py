@@ -41,6 +41,13 @@ def test_many_exceptions_give_the_same_result(scan, monkeypatch):
     assert {tuple(r) for r in many.rejected.collect()} == rejected
 
 
+def test_payloads_of_many_rejected_records_are_not_moved(scan, monkeypatch):
+    monkeypatch.setattr(normalize, "DEFAULT_BROADCAST_ROWS", 0)
+    rejected = Normalization(scan).rejected
+    assert {r.payload is None for r in rejected.collect()} == {True, False}
+    assert "Exchange hash" not in rejected._jdf.queryExecution().executedPlan().toString()
+
+
 def test_claims_are_never_broadcast(spark):
     claims = spark.createDataFrame([("flight", "f", RUN, RUN)], "kind string, key string, run_id string, holder string")
     plan = merges.lost_claims(claims, claims)._jdf.queryExecution().executedPlan().toString()
